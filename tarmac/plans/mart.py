@@ -354,3 +354,18 @@ def fact_monthly_load(wh: Warehouse, load_ts: dt.datetime, name: str = "fct_boar
         .groupBy("month")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
+
+
+def lookup_misses(fact: DataFrame, dim_date_df: DataFrame) -> DataFrame:
+    """One row counting fact rows with no pass, failed lookups, or a date outside the calendar."""
+    cal = F.broadcast(dim_date_df.select("date_sk", F.lit(True).alias("_in_calendar")))
+    rows = fact.join(cal, "date_sk", "left")
+    return rows.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_if(F.col("boarding_no").isNull()).alias("no_pass"),
+        F.count_if(F.col("passenger_sk").isNull()).alias("no_passenger"),
+        F.count_if(F.col("aircraft_sk").isNull()).alias("no_aircraft"),
+        F.count_if(F.col("departure_airport_sk").isNull()).alias("no_departure_airport"),
+        F.count_if(F.col("arrival_airport_sk").isNull()).alias("no_arrival_airport"),
+        F.count_if(F.col("_in_calendar").isNull()).alias("outside_calendar"),
+    )

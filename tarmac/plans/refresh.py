@@ -68,3 +68,39 @@ def warehouse_rerun(
         [(t, first.get(t), second.get(t)) for t in MART_TABLES],
         "table_name string, rows_first bigint, rows_second bigint",
     )
+
+
+# Declared keys of the mart: primary keys reject NULLs and repeats; natural
+# keys reject repeats of non-NULL values.
+MART_KEYS = [
+    ("dim_date", "date_sk", True),
+    ("dim_airport", "airport_sk", True),
+    ("dim_aircraft", "aircraft_sk", True),
+    ("dim_passenger", "passenger_sk", True),
+    ("fct_boardings", "fact_id", True),
+    ("dim_airport", "airport_code", False),
+    ("dim_aircraft", "aircraft_code", False),
+    ("dim_passenger", "passenger_id", False),
+]
+
+
+def mart_constraint_check(wh: Warehouse) -> DataFrame:
+    """Violations of the mart's declared keys: ``(table_name, column_name, value, rows)``."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from tarmac.operators.checks import unique_key_check
+
+    frames = []
+    for table, column, primary in MART_KEYS:
+        bad = unique_key_check(wh.read(MART, table).select(column), [column], nulls_allowed=not primary)
+        frames.append(
+            bad.select(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(column).cast("string").alias("value"),
+                F.col("rows").cast("bigint").alias("rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
