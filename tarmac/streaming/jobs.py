@@ -21,7 +21,11 @@ from tarmac.streaming import loads
 
 
 def source_path(source_dir: str, table: str) -> str:
-    return f"{source_dir.rstrip('/')}/{table}.parquet"
+    """Files of one table: ``{table}.parquet`` itself, or the files under it if it is a folder.
+
+    A pattern rather than a plain path, because a file stream over a plain
+    path requires a folder."""
+    return f"{source_dir.rstrip('/')}/{table}.parquet*"
 
 
 def _wait(*queries) -> None:
