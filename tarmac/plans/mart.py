@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -291,22 +292,27 @@ def dimensions_load(
     airports = wh.read("staging", "airports")
     aircrafts = wh.read("staging", "aircrafts")
     tickets = wh.read("staging", "tickets")
-    # Building a merge checks its batch for repeated keys first, so all three
-    # checks have passed before the first version is written.
+    # Each merge checks its batch for repeated keys before it is built, and all
+    # three are built and written before any is published.  The three run as
+    # concurrent Spark jobs.
     builds = {
-        "dim_airport": dim_airport(wh.read_or_none(MART, "dim_airport"), airports, load_ts),
-        "dim_aircraft": dim_aircraft(wh.read_or_none(MART, "dim_aircraft"), aircrafts, load_ts),
-        "dim_passenger": dim_passenger(
+        "dim_airport": lambda: dim_airport(wh.read_or_none(MART, "dim_airport"), airports, load_ts),
+        "dim_aircraft": lambda: dim_aircraft(wh.read_or_none(MART, "dim_aircraft"), aircrafts, load_ts),
+        "dim_passenger": lambda: dim_passenger(
             wh.read_or_none(MART, "dim_passenger"), tickets, load_ts, latest_ticket_wins
         ),
     }
-    staged = []
-    try:
-        for name, df in builds.items():
-            staged.append(wh.stage(df, MART, name))
-    except Exception:
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        frames = {name: pool.submit(build) for name, build in builds.items()}
+        errors = [f.exception() for f in frames.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        writes = {name: pool.submit(wh.stage, f.result(), MART, name) for name, f in frames.items()}
+        staged = [w.result() for w in writes.values() if w.exception() is None]
+        failed = [w.exception() for w in writes.values() if w.exception() is not None]
+    if failed:
         wh.discard(*staged)
-        raise
+        raise failed[0]
     wh.publish(*staged)
     return spark.createDataFrame([(s.name, s.rows) for s in staged], "table_name string, rows bigint")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +36,13 @@ def warehouse_refresh(
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
     for layer in (RAW, STAGING, MART):
         wh.create_layer(layer)
-    dim_date_load(spark, wh)
-    raw_ingest_all(spark, source, wh)
+    # The calendar depends on nothing else, so it loads while raw is copied.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        calendar = pool.submit(dim_date_load, spark, wh)
+        try:
+            raw_ingest_all(spark, source, wh)
+        finally:
+            calendar.result()
     staging_build(spark, wh, load_ts)
     dimensions_load(spark, wh, load_ts, latest_ticket_wins)
     fact_load(wh, load_ts)

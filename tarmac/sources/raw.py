@@ -75,10 +75,21 @@ def raw_not_null(df: DataFrame, table: str, columns: list[str] | tuple[str, ...]
 
 
 def raw_prepare(spark: SparkSession, source, table: str, contract: TableContract | None = None) -> DataFrame:
-    """Scan one source table and convert it to the raw representation."""
+    """Scan one source table and convert it to the raw representation.
+
+    JSON validation is the only CPU-heavy step of the copy.  A source stored
+    as a few large files scans in fewer tasks than there are cores; only then
+    are its rows spread over all cores first.  A large source already scans in
+    many tasks and is never reshuffled.
+    """
     contract = contract or SOURCE_TABLES.get(table)
     df = raw_conform_types(source_scan(spark, source, table), contract)
-    return raw_json_columns(df, contract.json_columns if contract else ())
+    json_columns = [c for c in (contract.json_columns if contract else ()) if c in df.columns]
+    if json_columns:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return raw_json_columns(df, json_columns)
 
 
 def raw_stage(spark: SparkSession, source, table: str, wh: Warehouse, contract: TableContract | None = None) -> StagedVersion:
