@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions._cols import col_of
@@ -35,28 +35,34 @@ def surrogate_keys(
     A global ``row_number()`` would pull every row into one task.  Instead the
     rows are range-partitioned and sorted on ``order_by`` and checkpointed to
     the shared folder, which fixes each row's partition and position even if an
-    executor is lost later.  A tiny aggregate counts rows per partition (one
-    row per partition, a proven bound, so it is broadcast) and each row's key
-    is its partition's running offset plus its position in the partition.
+    executor is lost later.  A tiny aggregate counts rows per partition; the
+    running offsets (one row per partition, a proven bound) are broadcast, and
+    each row's key is its partition's offset plus its position in the partition.
     Ties in ``order_by`` are numbered in an arbitrary but fixed order.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    shared_dir(spark)
     cols = [col_of(c) for c in order_by]
     ordered = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    counted = ordered.groupBy(F.spark_partition_id().alias("_sk_part")).agg(
-        F.count(F.lit(1)).alias("_sk_rows")
-    )
-    offsets = counted.select(
-        "_sk_part",
-        (F.sum("_sk_rows").over(Window.orderBy("_sk_part")) - F.col("_sk_rows")).alias("_sk_offset"),
+    # One small row per partition: its index and row count.
+    counts = sorted(
+        (r[0], r[1])
+        for r in ordered.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1))).collect()
     )
+    offsets, running = [], 0
+    for part, rows in counts:
+        offsets.append((part, running))
+        running += rows
+    offset_table = spark.createDataFrame(offsets, "_sk_part int, _sk_offset bigint")
     mask = (1 << _POSITION_BITS) - 1
     positioned = ordered.select(
         "*",
         F.spark_partition_id().alias("_sk_pid"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(mask)).alias("_sk_pos"),
     )
-    keyed = positioned.join(F.broadcast(offsets), positioned["_sk_pid"] == offsets["_sk_part"], "inner")
+    keyed = positioned.join(
+        F.broadcast(offset_table), positioned["_sk_pid"] == offset_table["_sk_part"], "inner"
+    )
     key = (F.lit(start) + F.col("_sk_offset") + F.col("_sk_pos") + 1).cast(key_type)
     return keyed.select(key.alias(name), *[F.col(c) for c in df.columns])
 

@@ -40,9 +40,12 @@ Tables = Mapping[str, DataFrame]
 # -- shared shapes ----------------------------------------------------------------------------
 
 
-def distinct_flights(t: Tables) -> DataFrame:
-    """One row per flight_id; rows sharing a flight_id are exact copies."""
-    return t["flights"].dropDuplicates(["flight_id"])
+def distinct_flights(t: Tables, where: F.Column | None = None) -> DataFrame:
+    """One row per flight_id; rows sharing a flight_id are exact copies.
+
+    ``where`` is applied before the deduplication, so it reaches the scan."""
+    flights = t["flights"] if where is None else t["flights"].where(where)
+    return flights.dropDuplicates(["flight_id"])
 
 
 def staged_legs(t: Tables) -> DataFrame:
@@ -289,7 +292,7 @@ def on_time_performance(t: Tables, threshold_minutes: float = 15.0) -> DataFrame
     """Share of arrived flights per departure airport that arrived at most
     ``threshold_minutes`` late (early arrivals count as on time)."""
     delay = minutes_between("scheduled_arrival", "actual_arrival")
-    arrived = distinct_flights(t).where(F.col("actual_arrival").isNotNull())
+    arrived = distinct_flights(t, F.col("actual_arrival").isNotNull())
     grouped = arrived.groupBy("departure_airport").agg(
         F.count(F.lit(1)).alias("arrived"), F.count_if(delay <= threshold_minutes).alias("on_time")
     )
@@ -336,9 +339,7 @@ def delay_by_aircraft(t: Tables) -> DataFrame:
 def route_duration_stats(t: Tables) -> DataFrame:
     """Actual duration statistics per flight number over flights with both times."""
     duration = minutes_between("actual_departure", "actual_arrival")
-    flown = distinct_flights(t).where(
-        F.col("actual_departure").isNotNull() & F.col("actual_arrival").isNotNull()
-    )
+    flown = distinct_flights(t, F.col("actual_departure").isNotNull() & F.col("actual_arrival").isNotNull())
     return flown.groupBy("flight_no").agg(
         F.count(F.lit(1)).alias("flights"),
         F.min(duration).alias("min_minutes"),
@@ -455,7 +456,7 @@ def approx_delay_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     error about 1/accuracy), so a busy airport does not need its delays
     gathered in one place."""
     delay = minutes_between("scheduled_arrival", "actual_arrival")
-    rows = distinct_flights(t).select("departure_airport", delay.alias("delay")).where(F.col("delay").isNotNull())
+    rows = distinct_flights(t, F.col("actual_arrival").isNotNull()).select("departure_airport", delay.alias("delay"))
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("departure_airport").agg(F.count(F.lit(1)).alias("flights"), q.alias("q")).select(
         "departure_airport",
@@ -477,7 +478,7 @@ def no_show_by_flight(t: Tables) -> DataFrame:
     """Per departed flight: distinct ticketed legs and those with no boarding pass."""
     legs = t["ticket_flights"].select("ticket_no", "flight_id").distinct()
     boarded = _pass_pairs(t).withColumn("boarded", F.lit(True))
-    departed = distinct_flights(t).where(F.col("actual_departure").isNotNull()).select("flight_id", "flight_no")
+    departed = distinct_flights(t, F.col("actual_departure").isNotNull()).select("flight_id", "flight_no")
     per_leg = legs.join(boarded, ["ticket_no", "flight_id"], "left")
     grouped = per_leg.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("legs"), F.count_if(F.col("boarded").isNull()).alias("no_show")
