@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.functions import (
     date_key,
@@ -20,6 +21,7 @@ from tarmac.functions import (
 )
 from tarmac.operators import insert_if_absent, lookup_key, upsert_scd1
 from tarmac.operators.lookup import BROADCAST_MAX_ROWS
+from tarmac.sources.tables import truncate_reload
 from tarmac.sources.warehouse import Warehouse
 
 MART = "mart"
@@ -29,6 +31,16 @@ MART = "mart"
 CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_DAYS = 365 * 5
 
+# Declared columns and types of the boardings fact.
+FACT_DDL = (
+    "fact_id bigint, date_sk int, passenger_sk int, aircraft_sk int, departure_airport_sk int, "
+    "arrival_airport_sk int, ticket_no string, flight_id bigint, flight_no string, "
+    "fare_conditions string, boarding_no string, seat_no string, status string, "
+    "amount decimal(10,2), scheduled_departure timestamp, actual_departure timestamp, "
+    "departure_delay_minutes double, arrival_delay_minutes double, "
+    "flight_duration_minutes double, load_timestamp timestamp"
+)
+
 FACT_COLUMNS = [
     "fact_id",
     "date_sk",
@@ -140,6 +152,44 @@ def dim_passenger(
 # -- fact -------------------------------------------------------------------------------------
 
 
+def join_flights(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Legs with their flight (inner join on ``flight_id``): legs of unknown flights drop out."""
+    return legs.join(flights, "flight_id", "inner")
+
+
+def join_tickets(legs: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Legs with their ticket's columns (left join on ``ticket_no``)."""
+    return legs.join(tickets, "ticket_no", "left")
+
+
+def join_boarding_passes(legs: DataFrame, passes: DataFrame) -> DataFrame:
+    """Legs with their boarding passes (left join on ticket and flight).
+
+    Both sides are hash-partitioned on ``ticket_no`` alone, which also serves a
+    following join on ``ticket_no`` without another exchange."""
+    return legs.repartition("ticket_no").join(passes.repartition("ticket_no"), ["ticket_no", "flight_id"], "left")
+
+
+def lookup_passenger(df: DataFrame, dim_passenger_df: DataFrame) -> DataFrame:
+    """Add ``passenger_sk`` by ``passenger_id``.
+
+    The passenger dimension grows with tickets, so this is a shuffle join; NULL
+    ids (never matching) are split by AQE's skew handling instead of piling
+    into one task."""
+    return lookup_key(df, dim_passenger_df, "passenger_id", "passenger_id", "passenger_sk", "passenger_sk")
+
+
+def lookup_aircraft(df: DataFrame, dim_aircraft_df: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Add ``aircraft_sk`` by ``aircraft_code``."""
+    return lookup_key(df, dim_aircraft_df, "aircraft_code", "aircraft_code", "aircraft_sk", "aircraft_sk", broadcast)
+
+
+def lookup_airports(df: DataFrame, dim_airport_df: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Add ``departure_airport_sk`` and ``arrival_airport_sk``: one dimension in two roles."""
+    df = lookup_key(df, dim_airport_df, "departure_airport", "airport_code", "airport_sk", "departure_airport_sk", broadcast)
+    return lookup_key(df, dim_airport_df, "arrival_airport", "airport_code", "airport_sk", "arrival_airport_sk", broadcast)
+
+
 def leg_rows(
     legs: DataFrame,
     flights: DataFrame,
@@ -160,14 +210,10 @@ def leg_rows(
     hot flight's partition (skew join).  Flight- and ticket-level lookups are
     done by the caller at that grain, before the legs are touched.
     """
-    rows = legs
-    if passes is not None:
-        rows = legs.repartition("ticket_no").join(
-            passes.repartition("ticket_no"), ["ticket_no", "flight_id"], "left"
-        )
+    rows = legs if passes is None else join_boarding_passes(legs, passes)
     if tickets is not None:
-        rows = rows.join(tickets, "ticket_no", "left")
-    return rows.join(flights, "flight_id", "inner")
+        rows = join_tickets(rows, tickets)
+    return join_flights(rows, flights)
 
 
 def flights_with_keys(
@@ -180,19 +226,12 @@ def flights_with_keys(
 
     The two small dimensions are broadcast only when the caller has proven
     their size (see :func:`fct_boardings`)."""
-    f = lookup_key(stg_flights, dim_aircraft_df, "aircraft_code", "aircraft_code", "aircraft_sk", "aircraft_sk", broadcast_dims)
-    f = lookup_key(f, dim_airport_df, "departure_airport", "airport_code", "airport_sk", "departure_airport_sk", broadcast_dims)
-    return lookup_key(f, dim_airport_df, "arrival_airport", "airport_code", "airport_sk", "arrival_airport_sk", broadcast_dims)
+    return lookup_airports(lookup_aircraft(stg_flights, dim_aircraft_df, broadcast_dims), dim_airport_df, broadcast_dims)
 
 
 def tickets_with_keys(stg_tickets: DataFrame, dim_passenger_df: DataFrame) -> DataFrame:
-    """Ticket number to passenger surrogate key, looked up at ticket grain.
-
-    The passenger dimension grows with tickets, so this is a shuffle join; the
-    NULL ``passenger_id`` tickets (never matching) are split by AQE's skew
-    handling rather than piling into one task."""
-    t = stg_tickets.select("ticket_no", "passenger_id")
-    return lookup_key(t, dim_passenger_df, "passenger_id", "passenger_id", "passenger_sk", "passenger_sk")
+    """Ticket number to passenger surrogate key, looked up at ticket grain."""
+    return lookup_passenger(stg_tickets.select("ticket_no", "passenger_id"), dim_passenger_df)
 
 
 def fct_boardings(
@@ -337,9 +376,7 @@ def fact_frame(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
 
 def fact_load(wh: Warehouse, load_ts: dt.datetime) -> int:
     """Replace all rows of ``mart.fct_boardings``; ids continue above the previous maximum."""
-    staged = wh.stage(fact_frame(wh, load_ts), MART, "fct_boardings")
-    wh.publish(staged)
-    return staged.rows
+    return truncate_reload(fact_frame(wh, load_ts), wh, MART, "fct_boardings", StructType.fromDDL(FACT_DDL)).rows
 
 
 def fact_monthly_load(wh: Warehouse, load_ts: dt.datetime, name: str = "fct_boardings_monthly") -> DataFrame:

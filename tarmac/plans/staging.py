@@ -7,6 +7,7 @@ stage with no shuffle, and appends the run's ``load_timestamp``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,17 +123,27 @@ STAGING_MODELS = {
 }
 
 
-def staging_build(spark: SparkSession, wh: Warehouse, load_ts: dt.datetime, parallelism: int = 4) -> DataFrame:
+def staging_build(
+    spark: SparkSession,
+    wh: Warehouse,
+    load_ts: dt.datetime,
+    parallelism: int = 7,
+    before: Callable[[str], None] | None = None,
+) -> DataFrame:
     """Rebuild all staging tables from the published raw layer.
 
     The seven tables are written concurrently and published in one commit, so
     readers see either the previous staging layer or the complete new one, all
     stamped with the same ``load_ts``.  A failing cast fails the build and
-    nothing is published.  Returns ``(table_name, rows)``.
+    nothing is published.  ``before(name)``, if given, runs first in each
+    table's thread; the refresh uses it to publish that table's raw copy, so
+    staging one table overlaps copying the others.  Returns ``(table_name, rows)``.
     """
     wh.create_layer(STAGING)
 
     def build(name: str):
+        if before is not None:
+            before(name)
         return wh.stage(STAGING_MODELS[name](wh.read("raw", name), load_ts), STAGING, name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

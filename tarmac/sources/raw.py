@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 
 from tarmac.functions.jsontext import to_json_text
 from tarmac.sources.scan import SourceError, source_scan
-from tarmac.sources.schemas import SOURCE_TABLES, TableContract
+from tarmac.sources.schemas import SOURCE_TABLES, TableSpec
 from tarmac.sources.warehouse import StagedVersion, Warehouse
 
 RAW = "raw"
@@ -35,20 +35,20 @@ def _raw_type(dtype):
     return dtype
 
 
-def raw_conform_types(df: DataFrame, contract: TableContract | None = None) -> DataFrame:
+def raw_conform_types(df: DataFrame, spec: TableSpec | None = None) -> DataFrame:
     """Convert discovered source columns to raw types, in source column order.
 
     Text of any length becomes ``string``; zone-less timestamps become instants;
-    decimals, integers and nested types pass through.  Columns the contract
+    decimals, integers and nested types pass through.  Columns the spec
     declares are cast to the declared type; columns it does not know (a column
     the source gained) are kept with their own type.  A declared required
     column missing from the source is an error.
     """
-    declared: StructType | None = contract.schema if contract else None
-    if contract:
-        missing = [c for c in contract.required if c not in df.columns]
+    declared: StructType | None = spec.schema if spec else None
+    if spec:
+        missing = [c for c in spec.required if c not in df.columns]
         if missing:
-            raise SourceError(f"{contract.name}: required columns {missing} are missing")
+            raise SourceError(f"{spec.name}: required columns {missing} are missing")
     out = []
     for field in df.schema.fields:
         target = _raw_type(field.dataType)
@@ -74,34 +74,34 @@ def raw_not_null(df: DataFrame, table: str, columns: list[str] | tuple[str, ...]
     return null_counts(df, table, [c for c in columns if c in df.columns])
 
 
-def raw_prepare(spark: SparkSession, source, table: str, contract: TableContract | None = None) -> DataFrame:
+def raw_prepare(spark: SparkSession, source, table: str, spec: TableSpec | None = None) -> DataFrame:
     """Scan one source table and convert it to the raw representation.
 
-    JSON validation is the only CPU-heavy step of the copy.  A source stored
-    as a few large files scans in fewer tasks than there are cores; only then
-    are its rows spread over all cores first.  A large source already scans in
-    many tasks and is never reshuffled.
+    A growing table stored as a few large files scans in fewer tasks than
+    there are cores, and every later stage reading its raw copy would inherit
+    that; only then are its rows spread over all cores before the copy.  A
+    large source already scans in many tasks and is never reshuffled, and the
+    fixed-size reference tables are left as they are.
     """
-    contract = contract or SOURCE_TABLES.get(table)
-    df = raw_conform_types(source_scan(spark, source, table), contract)
-    json_columns = [c for c in (contract.json_columns if contract else ()) if c in df.columns]
-    if json_columns:
+    spec = spec or SOURCE_TABLES.get(table)
+    df = raw_conform_types(source_scan(spark, source, table), spec)
+    if spec is not None and spec.grows:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
-    return raw_json_columns(df, json_columns)
+    return raw_json_columns(df, [c for c in (spec.json_columns if spec else ()) if c in df.columns])
 
 
-def raw_stage(spark: SparkSession, source, table: str, wh: Warehouse, contract: TableContract | None = None) -> StagedVersion:
+def raw_stage(spark: SparkSession, source, table: str, wh: Warehouse, spec: TableSpec | None = None) -> StagedVersion:
     """Write a new raw version of ``table`` and check it, without publishing.
 
     The NOT NULL rules are counted by the write itself (observed metrics), so
     the table is read from the source exactly once.  A violation discards the
     new version and raises; the published raw table is left untouched.
     """
-    contract = contract or SOURCE_TABLES.get(table)
-    df = raw_prepare(spark, source, table, contract)
-    required = [c for c in (contract.required if contract else ()) if c in df.columns]
+    spec = spec or SOURCE_TABLES.get(table)
+    df = raw_prepare(spark, source, table, spec)
+    required = [c for c in (spec.required if spec else ()) if c in df.columns]
     metrics = [F.count_if(F.col(c).isNull()).alias(f"nulls:{c}") for c in required]
     staged = wh.stage(df, RAW, table, metrics=metrics)
     bad = {k.split(":", 1)[1]: v for k, v in staged.metrics.items() if k.startswith("nulls:") and v}
@@ -111,13 +111,13 @@ def raw_stage(spark: SparkSession, source, table: str, wh: Warehouse, contract:
     return staged
 
 
-def raw_full_refresh(spark: SparkSession, source, table: str, wh: Warehouse, contract: TableContract | None = None) -> int:
+def raw_full_refresh(spark: SparkSession, source, table: str, wh: Warehouse, spec: TableSpec | None = None) -> int:
     """Replace ``raw.table`` with the current source snapshot; returns rows copied.
 
     Schema changes (added columns) and deleted rows are taken on, since the new
     version is written from scratch and published only once complete.
     """
-    staged = raw_stage(spark, source, table, wh, contract)
+    staged = raw_stage(spark, source, table, wh, spec)
     wh.publish(staged)
     return staged.rows
 

@@ -1,6 +1,6 @@
-"""Declared contracts of the eight airline source tables.
+"""Declared specs of the eight airline source tables.
 
-Each contract gives the columns and types the source declares, the columns it
+Each spec gives the columns and types the source declares, the columns it
 declares NOT NULL, the columns holding JSON text, and the intended key (which
 no layer enforces; :mod:`tarmac.operators.checks` reports violations).
 """
@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
-class TableContract:
+class TableSpec:
     name: str
     ddl: str
     required: tuple[str, ...]
     key: tuple[str, ...] = ()
     json_columns: tuple[str, ...] = ()
+    grows: bool = True  # False for reference tables of fixed size
     notes: str = field(default="", compare=False)
 
     @property
@@ -30,25 +31,28 @@ class TableContract:
         return [f.name for f in self.schema.fields]
 
 
-AIRPORTS = TableContract(
+AIRPORTS = TableSpec(
     "airports",
     "airport_code string, airport_name string, city string, coordinates string, timezone string",
     required=("airport_code", "airport_name", "timezone"),
     key=("airport_code",),
+    grows=False,
 )
-AIRCRAFTS = TableContract(
+AIRCRAFTS = TableSpec(
     "aircrafts",
     "aircraft_code string, model string, range int",
     required=("aircraft_code", "model", "range"),
     key=("aircraft_code",),
+    grows=False,
 )
-SEATS = TableContract(
+SEATS = TableSpec(
     "seats",
     "aircraft_code string, seat_no string, fare_conditions string",
     required=("aircraft_code", "seat_no", "fare_conditions"),
     key=("aircraft_code", "seat_no"),
+    grows=False,
 )
-FLIGHTS = TableContract(
+FLIGHTS = TableSpec(
     "flights",
     "flight_id bigint, flight_no string, scheduled_departure timestamp, "
     "scheduled_arrival timestamp, actual_departure timestamp, actual_arrival timestamp, "
@@ -65,13 +69,13 @@ FLIGHTS = TableContract(
     ),
     key=("flight_id",),
 )
-BOOKINGS = TableContract(
+BOOKINGS = TableSpec(
     "bookings",
     "book_ref string, book_date timestamp, total_amount decimal(12,2)",
     required=("book_ref", "book_date", "total_amount"),
     key=("book_ref",),
 )
-TICKETS = TableContract(
+TICKETS = TableSpec(
     "tickets",
     "ticket_no string, book_ref string, passenger_id string, passenger_name string, "
     "contact_data string",
@@ -79,13 +83,13 @@ TICKETS = TableContract(
     key=("ticket_no",),
     json_columns=("contact_data",),
 )
-TICKET_FLIGHTS = TableContract(
+TICKET_FLIGHTS = TableSpec(
     "ticket_flights",
     "ticket_no string, flight_id bigint, fare_conditions string, amount decimal(12,2)",
     required=("ticket_no", "flight_id", "fare_conditions", "amount"),
     key=("ticket_no", "flight_id"),
 )
-BOARDING_PASSES = TableContract(
+BOARDING_PASSES = TableSpec(
     "boarding_passes",
     "ticket_no string, flight_id bigint, boarding_no int, seat_no string",
     required=("ticket_no", "flight_id", "boarding_no", "seat_no"),
@@ -93,7 +97,7 @@ BOARDING_PASSES = TableContract(
 )
 
 # The eight source tables, in the order the daily load copies them.
-SOURCE_TABLES: dict[str, TableContract] = {
+SOURCE_TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (
         BOOKINGS,

@@ -35,20 +35,20 @@ def _wait(*queries) -> None:
             raise q.exception()
 
 
-def raw_append_job(spark: SparkSession, source_dir: str, table: str, contract, root: str | None = None) -> DataFrame:
+def raw_append_job(spark: SparkSession, source_dir: str, table: str, spec, root: str | None = None) -> DataFrame:
     configure(spark)
     root = root or scratch_path(spark, f"stream-{table}")
     _wait(
         *loads.raw_append(
             spark,
             source_path(source_dir, table),
-            contract,
+            spec,
             f"{root}/raw/{table}",
             f"{root}/quarantine/{table}",
             f"{root}/_checkpoints/{table}",
         )
     )
-    return spark.read.schema(contract.schema).parquet(f"{root}/raw/{table}")
+    return spark.read.schema(spec.schema).parquet(f"{root}/raw/{table}")
 
 
 def stream_raw_ticket_flights(spark: SparkSession, source_dir: str) -> DataFrame:
