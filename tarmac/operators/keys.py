@@ -125,10 +125,14 @@ def upsert_scd1(
         kept = None
     else:
         start = target.agg(F.max(sk)).first()[0] or 0
+        # Rows with a NULL key can never match, so they bypass both joins:
+        # however many there are, they never pile into one shuffle partition.
         b = staged.where(F.col(key).isNotNull()).select(
-            F.col(key).alias("_b_key"), *[F.col(c).alias(f"_b_{c}") for c in [*attrs, stamp]]
+            F.col(key).alias("_b_key"),
+            *[F.col(c).alias(f"_b_{c}") for c in [*attrs, stamp]],
         ).withColumn("_b_hit", F.lit(True))
-        joined = target.join(b, target[key] == b["_b_key"], "left")
+        keyed_target = target.where(F.col(key).isNotNull())
+        joined = keyed_target.join(b, keyed_target[key] == b["_b_key"], "left")
         kept = joined.select(
             F.col(sk),
             F.col(key),
@@ -136,8 +140,12 @@ def upsert_scd1(
                 F.when(F.col("_b_hit"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
                 for c in [*attrs, stamp]
             ],
+        ).unionByName(target.where(F.col(key).isNull()).select(*out_cols))
+        staged = (
+            staged.where(F.col(key).isNotNull())
+            .join(keyed_target.select(key), key, "left_anti")
+            .unionByName(staged.where(F.col(key).isNull()))
         )
-        staged = staged.join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
     # NULL keys sort first; ties (several NULL keys) are broken by the attributes.
     order = [F.col(key).asc_nulls_first(), *[F.col(a) for a in attrs if _orderable(batch, a)]]

@@ -26,12 +26,18 @@ def lookup_key(
     sk: str,
     out: str,
     broadcast: bool = False,
+    bypass_nulls: bool = False,
 ) -> DataFrame:
     """Left join ``df[on]`` to ``dim[dim_key]`` and add ``dim[sk]`` as ``out``.
 
     Equality is exact and NULL never matches, so a missing or NULL natural key
     gives a NULL surrogate key and the row is kept.  Natural keys of a
     dimension are unique, so the join never multiplies rows.
+
+    A shuffle join sends every NULL key to the same task.  With
+    ``bypass_nulls`` those rows skip the join (they could not match anyway)
+    and are added back with a NULL key; ``df`` is then read twice, so use it
+    on a table scan rather than an expensive expression.
     """
     probe_key = f"__{out}_key"
     side = dim.where(F.col(dim_key).isNotNull()).select(
@@ -39,4 +45,9 @@ def lookup_key(
     )
     if broadcast:
         side = F.broadcast(side)
-    return df.join(side, df[on] == side[probe_key], "left").drop(probe_key)
+    if not bypass_nulls:
+        return df.join(side, df[on] == side[probe_key], "left").drop(probe_key)
+    keyed = df.where(F.col(on).isNotNull())
+    joined = keyed.join(side, keyed[on] == side[probe_key], "left").drop(probe_key)
+    unkeyed = df.where(F.col(on).isNull()).withColumn(out, F.lit(None).cast(dim.schema[sk].dataType))
+    return joined.unionByName(unkeyed)

@@ -173,10 +173,12 @@ def join_boarding_passes(legs: DataFrame, passes: DataFrame) -> DataFrame:
 def lookup_passenger(df: DataFrame, dim_passenger_df: DataFrame) -> DataFrame:
     """Add ``passenger_sk`` by ``passenger_id``.
 
-    The passenger dimension grows with tickets, so this is a shuffle join; NULL
-    ids (never matching) are split by AQE's skew handling instead of piling
-    into one task."""
-    return lookup_key(df, dim_passenger_df, "passenger_id", "passenger_id", "passenger_sk", "passenger_sk")
+    The passenger dimension grows with tickets, so this is a shuffle join.
+    Tickets without a passenger id (never matching) bypass it, so however
+    many there are they never pile into one task."""
+    return lookup_key(
+        df, dim_passenger_df, "passenger_id", "passenger_id", "passenger_sk", "passenger_sk", bypass_nulls=True
+    )
 
 
 def lookup_aircraft(df: DataFrame, dim_aircraft_df: DataFrame, broadcast: bool = False) -> DataFrame:

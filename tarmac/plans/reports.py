@@ -586,7 +586,7 @@ def frequent_passengers(t: Tables, top: int = 100) -> DataFrame:
     The ranking is a distributed top-k (per-task heaps, then a merge of
     ``top`` rows each); names are looked up for those rows only."""
     tickets = t["tickets"].where(F.col("passenger_id").isNotNull())
-    legs = (
+    leaders = (
         _pass_pairs(t)
         .join(tickets.select("ticket_no", "passenger_id"), "ticket_no", "inner")
         .groupBy("passenger_id")
@@ -594,10 +594,13 @@ def frequent_passengers(t: Tables, top: int = 100) -> DataFrame:
         .orderBy(F.col("legs").desc(), F.col("passenger_id"))
         .limit(top)
     )
-    names = tickets.groupBy("passenger_id").agg(
-        F.max_by(upper_trim("passenger_name"), F.col("ticket_no")).alias("passenger_name")
+    # Names only for the leaders: at most ``top`` ids are broadcast to filter tickets.
+    names = (
+        tickets.join(F.broadcast(leaders.select("passenger_id")), "passenger_id", "left_semi")
+        .groupBy("passenger_id")
+        .agg(F.max_by(upper_trim("passenger_name"), F.col("ticket_no")).alias("passenger_name"))
     )
-    return legs.join(names, "passenger_id", "left").select("passenger_id", "passenger_name", "legs")
+    return leaders.join(names, "passenger_id", "left").select("passenger_id", "passenger_name", "legs")
 
 
 FREQUENT_PASSENGERS_SQL = """
