@@ -162,12 +162,16 @@ def join_tickets(legs: DataFrame, tickets: DataFrame) -> DataFrame:
     return legs.join(tickets, "ticket_no", "left")
 
 
-def join_boarding_passes(legs: DataFrame, passes: DataFrame) -> DataFrame:
+def join_boarding_passes(legs: DataFrame, passes: DataFrame, co_partition: bool = False) -> DataFrame:
     """Legs with their boarding passes (left join on ticket and flight).
 
-    Both sides are hash-partitioned on ``ticket_no`` alone, which also serves a
-    following join on ``ticket_no`` without another exchange."""
-    return legs.repartition("ticket_no").join(passes.repartition("ticket_no"), ["ticket_no", "flight_id"], "left")
+    With ``co_partition`` both sides are hash-partitioned on ``ticket_no``
+    alone, so a following join on ``ticket_no`` needs no further exchange of
+    the legs.  Without it the planner is free to pick the join (a broadcast of
+    the passes when they are small)."""
+    if co_partition:
+        legs, passes = legs.repartition("ticket_no"), passes.repartition("ticket_no")
+    return legs.join(passes, ["ticket_no", "flight_id"], "left")
 
 
 def lookup_passenger(df: DataFrame, dim_passenger_df: DataFrame) -> DataFrame:
@@ -204,15 +208,15 @@ def leg_rows(
     ``⟕ tickets`` (on ``ticket_no``) ``⟕ passes`` (on ``ticket_no, flight_id``).
     Repeats on any side multiply, as in the plain SQL joins.
 
-    Plan: legs and passes are hash-partitioned on ``ticket_no`` alone, so the
-    pass join and the ticket join run in the same stage after one shuffle of
-    each input (ticket numbers are never hot).  The joined rows are then
+    Plan: when tickets are joined too, legs and passes are hash-partitioned on
+    ``ticket_no`` alone, so the pass join and the ticket join run in the same
+    stage after one shuffle of each input (ticket numbers are never hot).  The joined rows are then
     shuffled once on ``flight_id`` for the flight join, where AQE either
     broadcasts the flights (when their measured size is small) or splits the
     hot flight's partition (skew join).  Flight- and ticket-level lookups are
     done by the caller at that grain, before the legs are touched.
     """
-    rows = legs if passes is None else join_boarding_passes(legs, passes)
+    rows = legs if passes is None else join_boarding_passes(legs, passes, co_partition=tickets is not None)
     if tickets is not None:
         rows = join_tickets(rows, tickets)
     return join_flights(rows, flights)
