@@ -88,6 +88,7 @@ def upsert_scd1(
     sk_type: str = "int",
     stamp: str = "load_timestamp",
     attrs: list[str] | None = None,
+    previous_max: int | None = None,
 ) -> DataFrame:
     """Type 1 merge of ``batch`` into the dimension ``target`` on natural key ``key``.
 
@@ -101,6 +102,9 @@ def upsert_scd1(
       greatest ``order_by`` value wins (an aggregate with map-side combining,
       so one key holding a third of the batch is still spread over tasks).
 
+    ``previous_max`` is the largest surrogate key of ``target`` if already
+    known (for example recorded when it was written); otherwise it is computed.
+
     ``target`` columns: ``sk``, ``key``, the attributes, ``stamp``.
     ``batch`` columns: ``key``, the attributes (by default every other batch
     column) and any columns ``order_by`` needs.
@@ -124,7 +128,7 @@ def upsert_scd1(
         start = 0
         kept = None
     else:
-        start = target.agg(F.max(sk)).first()[0] or 0
+        start = previous_max if previous_max is not None else (target.agg(F.max(sk)).first()[0] or 0)
         # Rows with a NULL key can never match, so they bypass both joins:
         # however many there are, they never pile into one shuffle partition.
         b = staged.where(F.col(key).isNotNull()).select(

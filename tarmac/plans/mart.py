@@ -118,14 +118,22 @@ def passenger_batch(stg_tickets: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
-def dim_airport(existing: DataFrame | None, stg_airports: DataFrame, load_ts: dt.datetime) -> DataFrame:
+def dim_airport(
+    existing: DataFrame | None, stg_airports: DataFrame, load_ts: dt.datetime, previous_max: int | None = None
+) -> DataFrame:
     """Upsert name, city and time zone on ``airport_code``."""
-    return upsert_scd1(existing, airport_batch(stg_airports), "airport_code", "airport_sk", load_ts)
+    return upsert_scd1(
+        existing, airport_batch(stg_airports), "airport_code", "airport_sk", load_ts, previous_max=previous_max
+    )
 
 
-def dim_aircraft(existing: DataFrame | None, stg_aircrafts: DataFrame, load_ts: dt.datetime) -> DataFrame:
+def dim_aircraft(
+    existing: DataFrame | None, stg_aircrafts: DataFrame, load_ts: dt.datetime, previous_max: int | None = None
+) -> DataFrame:
     """Upsert model and range on ``aircraft_code``."""
-    return upsert_scd1(existing, aircraft_batch(stg_aircrafts), "aircraft_code", "aircraft_sk", load_ts)
+    return upsert_scd1(
+        existing, aircraft_batch(stg_aircrafts), "aircraft_code", "aircraft_sk", load_ts, previous_max=previous_max
+    )
 
 
 def dim_passenger(
@@ -133,6 +141,7 @@ def dim_passenger(
     stg_tickets: DataFrame,
     load_ts: dt.datetime,
     latest_ticket_wins: bool = False,
+    previous_max: int | None = None,
 ) -> DataFrame:
     """Upsert name, email and phone on ``passenger_id``.
 
@@ -144,9 +153,18 @@ def dim_passenger(
     if latest_ticket_wins:
         batch = passenger_batch(stg_tickets, keep=("ticket_no",))
         return upsert_scd1(
-            existing, batch, "passenger_id", "passenger_sk", load_ts, order_by=["ticket_no"], attrs=attrs
+            existing,
+            batch,
+            "passenger_id",
+            "passenger_sk",
+            load_ts,
+            order_by=["ticket_no"],
+            attrs=attrs,
+            previous_max=previous_max,
         )
-    return upsert_scd1(existing, passenger_batch(stg_tickets), "passenger_id", "passenger_sk", load_ts)
+    return upsert_scd1(
+        existing, passenger_batch(stg_tickets), "passenger_id", "passenger_sk", load_ts, previous_max=previous_max
+    )
 
 
 # -- fact -------------------------------------------------------------------------------------
@@ -324,6 +342,10 @@ def dim_date_load(
     return staged.rows
 
 
+# Surrogate key column of each dimension.
+DIM_KEYS = {"dim_airport": "airport_sk", "dim_aircraft": "aircraft_sk", "dim_passenger": "passenger_sk"}
+
+
 def dimensions_load(
     spark: SparkSession, wh: Warehouse, load_ts: dt.datetime, latest_ticket_wins: bool = False
 ) -> DataFrame:
@@ -340,11 +362,15 @@ def dimensions_load(
     # Each merge checks its batch for repeated keys before it is built, and all
     # three are built and written before any is published.  The three run as
     # concurrent Spark jobs.
+    def merge(name: str, build):
+        # The largest key was recorded when the previous version was written.
+        return build(wh.read_or_none(MART, name), wh.metric(MART, name, f"max:{DIM_KEYS[name]}"))
+
     builds = {
-        "dim_airport": lambda: dim_airport(wh.read_or_none(MART, "dim_airport"), airports, load_ts),
-        "dim_aircraft": lambda: dim_aircraft(wh.read_or_none(MART, "dim_aircraft"), aircrafts, load_ts),
-        "dim_passenger": lambda: dim_passenger(
-            wh.read_or_none(MART, "dim_passenger"), tickets, load_ts, latest_ticket_wins
+        "dim_airport": lambda: merge("dim_airport", lambda old, top: dim_airport(old, airports, load_ts, top)),
+        "dim_aircraft": lambda: merge("dim_aircraft", lambda old, top: dim_aircraft(old, aircrafts, load_ts, top)),
+        "dim_passenger": lambda: merge(
+            "dim_passenger", lambda old, top: dim_passenger(old, tickets, load_ts, latest_ticket_wins, top)
         ),
     }
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
@@ -352,7 +378,10 @@ def dimensions_load(
         errors = [f.exception() for f in frames.values() if f.exception() is not None]
         if errors:
             raise errors[0]
-        writes = {name: pool.submit(wh.stage, f.result(), MART, name) for name, f in frames.items()}
+        writes = {
+            name: pool.submit(wh.stage, f.result(), MART, name, (), [F.max(DIM_KEYS[name]).alias(f"max:{DIM_KEYS[name]}")])
+            for name, f in frames.items()
+        }
         staged = [w.result() for w in writes.values() if w.exception() is None]
         failed = [w.exception() for w in writes.values() if w.exception() is not None]
     if failed:
@@ -365,7 +394,10 @@ def dimensions_load(
 def fact_frame(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
     """The fact rows for this run, from published staging and dimensions."""
     previous = wh.read_or_none(MART, "fct_boardings")
-    start_id = 0 if previous is None else (previous.agg(F.max("fact_id")).first()[0] or 0)
+    start_id = 0
+    if previous is not None:
+        recorded = wh.metric(MART, "fct_boardings", "max:fact_id")
+        start_id = int(recorded) if recorded is not None else (previous.agg(F.max("fact_id")).first()[0] or 0)
     return fct_boardings(
         wh.read("staging", "ticket_flights"),
         wh.read("staging", "flights"),
@@ -382,7 +414,15 @@ def fact_frame(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
 
 def fact_load(wh: Warehouse, load_ts: dt.datetime) -> int:
     """Replace all rows of ``mart.fct_boardings``; ids continue above the previous maximum."""
-    return truncate_reload(fact_frame(wh, load_ts), wh, MART, "fct_boardings", StructType.fromDDL(FACT_DDL)).rows
+    staged = truncate_reload(
+        fact_frame(wh, load_ts),
+        wh,
+        MART,
+        "fct_boardings",
+        StructType.fromDDL(FACT_DDL),
+        metrics=[F.max("fact_id").alias("max:fact_id")],
+    )
+    return staged.rows
 
 
 def fact_monthly_load(wh: Warehouse, load_ts: dt.datetime, name: str = "fct_boardings_monthly") -> DataFrame:
