@@ -20,7 +20,7 @@ from tarmac.functions import (
     month_key,
 )
 from tarmac.operators import insert_if_absent, lookup_key, upsert_scd1
-from tarmac.operators.lookup import BROADCAST_MAX_ROWS
+from tarmac.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
 from tarmac.sources.tables import truncate_reload
 from tarmac.sources.warehouse import Warehouse
 
@@ -244,13 +244,15 @@ def flights_with_keys(
     stg_flights: DataFrame,
     dim_aircraft_df: DataFrame,
     dim_airport_df: DataFrame,
-    broadcast_dims: bool = True,
+    dim_rows: tuple[int | None, int | None] = (None, None),
 ) -> DataFrame:
     """Flights with aircraft and both airport surrogate keys, looked up at flight grain.
 
-    The two small dimensions are broadcast only when the caller has proven
-    their size (see :func:`fct_boardings`)."""
-    return lookup_airports(lookup_aircraft(stg_flights, dim_aircraft_df, broadcast_dims), dim_airport_df, broadcast_dims)
+    Each of the two dimensions is broadcast only when its row count (given in
+    ``dim_rows`` as recorded at write time, or else counted) is proven small."""
+    aircraft = bounded_broadcast(dim_aircraft_df, BROADCAST_MAX_ROWS, dim_rows[0])
+    airports = bounded_broadcast(dim_airport_df, BROADCAST_MAX_ROWS, dim_rows[1])
+    return lookup_airports(lookup_aircraft(stg_flights, aircraft), airports)
 
 
 def tickets_with_keys(stg_tickets: DataFrame, dim_passenger_df: DataFrame) -> DataFrame:
@@ -277,10 +279,8 @@ def fct_boardings(
     task is ever committed), above the previous maximum, and free of any extra
     shuffle or pass over the data.  Values are otherwise open and sparse.
     ``small_dim_rows`` gives recorded row counts of the aircraft and airport
-    dimensions; they are broadcast only when those counts are known and small.
+    dimensions, if known; they are broadcast only when proven small.
     """
-    ac_rows, ap_rows = small_dim_rows
-    broadcast_dims = all(n is not None and n <= BROADCAST_MAX_ROWS for n in (ac_rows, ap_rows))
     flights = flights_with_keys(
         stg_flights.select(
             "flight_id",
@@ -297,7 +297,7 @@ def fct_boardings(
         ),
         dim_aircraft_df,
         dim_airport_df,
-        broadcast_dims,
+        small_dim_rows,
     )
     rows = leg_rows(
         stg_ticket_flights.select("ticket_no", "flight_id", "fare_conditions", "amount"),

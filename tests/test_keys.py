@@ -82,3 +82,14 @@ def test_key_checks(spark):
     assert unique_key_check(df, ["t"], nulls_allowed=False).count() == 2
     r = repeated_rows(df, "x").first()
     assert (r.rows, r.distinct_rows, r.repeated_rows) == (4, 3, 1)
+
+
+def test_calendar_has_1826_days_522_weekend_and_a_rerun_adds_none(spark):
+    from tarmac.plans.mart import dim_date
+
+    first = dim_date(spark, None)
+    rows = first.collect()
+    assert len(rows) == 1826 and sum(r.is_weekend for r in rows) == 522
+    keys = [r.date_sk for r in rows]
+    assert (min(keys), max(keys), len(set(keys))) == (20160101, 20201230, 1826)
+    assert dim_date(spark, first).count() == 1826
