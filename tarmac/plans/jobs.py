@@ -86,6 +86,8 @@ flight_surrogate_keys = report_job(reports.flight_surrogate_keys)
 raw_not_null_violations = report_job(reports.raw_not_null_violations)
 unique_key_violations = report_job(reports.unique_key_violations)
 repeated_rows_report = report_job(reports.repeated_rows_report)
+fact_fanout_audit = report_job(reports.fact_fanout_audit)
+route_monthly_load_factor = report_job(reports.route_monthly_load_factor)
 
 
 def required_column_nulls_staged(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
@@ -304,4 +306,3 @@ def fact_monthly_partitions(spark: SparkSession, source_dir: str, load_ts: dt.da
     mart.dim_date_load(spark, wh)
     mart.dimensions_load(spark, wh, ts)
     return mart.fact_monthly_load(wh, ts)
-

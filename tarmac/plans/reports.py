@@ -915,3 +915,91 @@ REQUIRED_COLUMN_NULLS_STAGED_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS null_rows FROM {table}"
     for table, col in STAGED_KEY_COLUMNS
 )
+
+
+# -- load audits and capacity -----------------------------------------------------------------
+
+
+def fact_fanout_audit(t: Tables) -> DataFrame:
+    """How repeated source rows inflate the boardings fact, in one row.
+
+    ``legs`` counts ticket_flights rows, ``legs_known_flight`` those whose
+    flight exists, ``fact_rows`` the fact rows they become (repeated flights,
+    tickets or passes multiply them), ``fanout_rows`` the difference, and
+    ``legs_amount`` / ``fact_amount`` / ``amount_inflation`` the same for money.
+    """
+    known_ids = distinct_flights(t).select("flight_id", F.lit(True).alias("_known"))
+    legs = staged_legs(t).join(known_ids, "flight_id", "left").select(
+        F.lit("leg").alias("_kind"), F.coalesce("_known", F.lit(False)).alias("_known"), "amount"
+    )
+    fact = fact_rows(t, with_tickets=True).select(F.lit("fact").alias("_kind"), F.lit(True).alias("_known"), "amount")
+    # Legs and fact rows in one stream, summed by kind in a single aggregate.
+    is_leg, is_fact = F.col("_kind") == "leg", F.col("_kind") == "fact"
+    known_leg = is_leg & F.col("_known")
+    totals = legs.unionByName(fact).agg(
+        F.count_if(is_leg).alias("legs"),
+        F.count_if(known_leg).alias("legs_known_flight"),
+        F.count_if(is_fact).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(known_leg, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("legs_amount"),
+        F.coalesce(F.sum(F.when(is_fact, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("fact_amount"),
+    )
+    return totals.select(
+        "legs",
+        "legs_known_flight",
+        "fact_rows",
+        (F.col("fact_rows") - F.col("legs_known_flight")).alias("fanout_rows"),
+        "legs_amount",
+        "fact_amount",
+        (F.col("fact_amount") - F.col("legs_amount")).cast("decimal(20,2)").alias("amount_inflation"),
+    )
+
+
+FACT_FANOUT_AUDIT_SQL = _FACT_CTE + """,
+k AS (SELECT count(*) AS n, coalesce(sum(CAST(amount AS DECIMAL(10,2))), 0) AS a FROM ticket_flights tf
+      WHERE EXISTS (SELECT 1 FROM flights f WHERE f.flight_id = tf.flight_id)),
+x AS (SELECT count(*) AS n, coalesce(sum(amount), 0) AS a FROM fact)
+SELECT (SELECT count(*) FROM ticket_flights) AS legs, k.n AS legs_known_flight, x.n AS fact_rows,
+       x.n - k.n AS fanout_rows, CAST(k.a AS DECIMAL(20,2)) AS legs_amount, CAST(x.a AS DECIMAL(20,2)) AS fact_amount,
+       CAST(x.a - k.a AS DECIMAL(20,2)) AS amount_inflation
+FROM k, x
+"""
+
+
+def route_monthly_load_factor(t: Tables) -> DataFrame:
+    """Seats offered and passengers boarded per route and month of scheduled departure.
+
+    Flights are distinct flight_id; a flight offers the seat count of its
+    aircraft (none when the aircraft is unknown) and boards its distinct
+    ticketed passes.  ``load_factor`` = boarded / seats (NULL without seats).
+    """
+    seats = t["seats"].groupBy("aircraft_code").agg(F.count(F.lit(1)).alias("seats"))
+    boarded = t["boarding_passes"].groupBy("flight_id").agg(F.countDistinct("ticket_no").alias("boarded"))
+    flights = distinct_flights(t).select(
+        "flight_id",
+        "departure_airport",
+        "arrival_airport",
+        "aircraft_code",
+        month_key("scheduled_departure").alias("month"),
+    )
+    per_flight = flights.join(F.broadcast(seats), "aircraft_code", "left").join(boarded, "flight_id", "left")
+    return (
+        per_flight.groupBy("departure_airport", "arrival_airport", "month")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.sum("seats").alias("seats"),
+            F.coalesce(F.sum("boarded"), F.lit(0)).alias("boarded"),
+        )
+        .withColumn("load_factor", F.col("boarded") / F.col("seats"))
+    )
+
+
+ROUTE_MONTHLY_LOAD_FACTOR_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, departure_airport, arrival_airport, aircraft_code,
+             CAST(strftime(scheduled_departure AT TIME ZONE 'UTC', '%Y%m') AS INTEGER) AS month FROM flights),
+s AS (SELECT aircraft_code, count(*) AS seats FROM seats GROUP BY 1),
+b AS (SELECT flight_id, count(DISTINCT ticket_no) AS boarded FROM boarding_passes GROUP BY 1)
+SELECT departure_airport, arrival_airport, month, count(*) AS flights, sum(s.seats) AS seats,
+       coalesce(sum(b.boarded), 0) AS boarded, coalesce(sum(b.boarded), 0) / sum(s.seats) AS load_factor
+FROM f LEFT JOIN s ON f.aircraft_code = s.aircraft_code LEFT JOIN b ON f.flight_id = b.flight_id
+GROUP BY 1, 2, 3
+"""

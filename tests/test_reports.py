@@ -44,6 +44,8 @@ CHECKED = {
     "seat_conflicts": reports.SEAT_CONFLICTS_SQL,
     "raw_not_null_violations": reports.RAW_NOT_NULL_VIOLATIONS_SQL,
     "status_normalisation_profile": reports.STATUS_NORMALISATION_PROFILE_SQL,
+    "fact_fanout_audit": reports.FACT_FANOUT_AUDIT_SQL,
+    "route_monthly_load_factor": reports.ROUTE_MONTHLY_LOAD_FACTOR_SQL,
 }
 
 
