@@ -228,11 +228,12 @@ def leg_rows(
 
     Plan: when tickets are joined too, legs and passes are hash-partitioned on
     ``ticket_no`` alone, so the pass join and the ticket join run in the same
-    stage after one shuffle of each input (ticket numbers are never hot).  The joined rows are then
-    shuffled once on ``flight_id`` for the flight join, where AQE either
-    broadcasts the flights (when their measured size is small) or splits the
-    hot flight's partition (skew join).  Flight- and ticket-level lookups are
-    done by the caller at that grain, before the legs are touched.
+    stage after one shuffle of each input (ticket numbers are never hot).  The
+    joined rows are then shuffled once on ``flight_id`` for the flight join,
+    where AQE either broadcasts the flights (when their measured size is
+    small) or splits the hot flight's partition (skew join).  Flight- and
+    ticket-level lookups are done by the caller at that grain, before the legs
+    are touched.
     """
     rows = legs if passes is None else join_boarding_passes(legs, passes, co_partition=tickets is not None)
     if tickets is not None:
