@@ -82,16 +82,13 @@ def stream_flights_upsert(spark: SparkSession, source_dir: str, root: str | None
     """Keep one current row per flight from a stream of flight rows."""
     configure(spark)
     root = root or scratch_path(spark, "stream-flights")
-    from tarmac.sources.warehouse import Warehouse
-
-    wh = Warehouse(spark, root)
     _wait(
         loads.upsert_stream(
-            spark, source_path(source_dir, "flights"), FLIGHTS, wh, "current", "flights", "flight_id",
+            spark, source_path(source_dir, "flights"), FLIGHTS, f"{root}/current/flights", "flight_id",
             f"{root}/_checkpoints/flights",
         )
     )
-    return wh.read("current", "flights")
+    return loads.read_upserted(spark, f"{root}/current/flights", FLIGHTS)
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

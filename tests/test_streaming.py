@@ -63,10 +63,9 @@ def test_flight_upserts_keep_one_row_per_flight_across_restarts(spark):
     flights = FileSource(data_dir("odd")).read(spark, "flights", FLIGHTS.schema)
     root = scratch_path(spark, "stream")
     _split_into(flights, f"{root}/incoming", 3)
-    wh = Warehouse(spark, f"{root}/wh")
     for _ in range(2):
-        _wait(loads.upsert_stream(spark, f"{root}/incoming/*", FLIGHTS, wh, "current", "flights", "flight_id", f"{root}/cp"))
-    current = wh.read("current", "flights")
+        _wait(loads.upsert_stream(spark, f"{root}/incoming/*", FLIGHTS, f"{root}/flights", "flight_id", f"{root}/cp", 500))
+    current = loads.read_upserted(spark, f"{root}/flights", FLIGHTS)
     assert current.count() == flights.select("flight_id").distinct().count()
     assert current.exceptAll(flights.distinct()).count() == 0
 
