@@ -261,49 +261,50 @@ def tickets_with_keys(stg_tickets: DataFrame, dim_passenger_df: DataFrame) -> Da
     return lookup_passenger(stg_tickets.select("ticket_no", "passenger_id"), dim_passenger_df)
 
 
-def fct_boardings(
-    stg_ticket_flights: DataFrame,
+FLIGHT_FACT_COLUMNS = [
+    "flight_id",
+    "flight_no",
+    "status",
+    "scheduled_departure",
+    "actual_departure",
+    "actual_arrival",
+    "departure_delay_minutes",
+    "arrival_delay_minutes",
+    "aircraft_code",
+    "departure_airport",
+    "arrival_airport",
+]
+
+
+def keyed_flights_and_tickets(
     stg_flights: DataFrame,
     stg_tickets: DataFrame,
-    stg_boarding_passes: DataFrame,
     dim_passenger_df: DataFrame,
     dim_aircraft_df: DataFrame,
     dim_airport_df: DataFrame,
-    load_ts: dt.datetime,
-    start_id: int = 0,
     small_dim_rows: tuple[int | None, int | None] = (None, None),
-) -> DataFrame:
-    """The 20-column boardings fact: one row per (leg, flight, ticket, pass) match.
-
-    ``fact_id`` is ``start_id + 1 + monotonically_increasing_id()``: unique
-    (each output partition owns a disjoint id range, and only one attempt of a
-    task is ever committed), above the previous maximum, and free of any extra
-    shuffle or pass over the data.  Values are otherwise open and sparse.
-    ``small_dim_rows`` gives recorded row counts of the aircraft and airport
-    dimensions, if known; they are broadcast only when proven small.
-    """
+) -> tuple[DataFrame, DataFrame]:
+    """The fact's flight side (with aircraft and airport keys) and ticket side
+    (ticket number to passenger key), each looked up at its own grain."""
     flights = flights_with_keys(
-        stg_flights.select(
-            "flight_id",
-            "flight_no",
-            "status",
-            "scheduled_departure",
-            "actual_departure",
-            "actual_arrival",
-            "departure_delay_minutes",
-            "arrival_delay_minutes",
-            "aircraft_code",
-            "departure_airport",
-            "arrival_airport",
-        ),
-        dim_aircraft_df,
-        dim_airport_df,
-        small_dim_rows,
+        stg_flights.select(*FLIGHT_FACT_COLUMNS), dim_aircraft_df, dim_airport_df, small_dim_rows
     )
+    return flights, tickets_with_keys(stg_tickets, dim_passenger_df)
+
+
+def fact_from_keyed(
+    stg_ticket_flights: DataFrame,
+    flights_keyed: DataFrame,
+    tickets_keyed: DataFrame,
+    stg_boarding_passes: DataFrame,
+    load_ts: dt.datetime,
+    start_id: int = 0,
+) -> DataFrame:
+    """Fact rows for the given legs, from flight and ticket sides already keyed."""
     rows = leg_rows(
         stg_ticket_flights.select("ticket_no", "flight_id", "fare_conditions", "amount"),
-        flights,
-        tickets_with_keys(stg_tickets, dim_passenger_df),
+        flights_keyed,
+        tickets_keyed,
         stg_boarding_passes.select("ticket_no", "flight_id", "boarding_no", "seat_no"),
     )
     return rows.select(
@@ -330,6 +331,33 @@ def fct_boardings(
     )
 
 
+def fct_boardings(
+    stg_ticket_flights: DataFrame,
+    stg_flights: DataFrame,
+    stg_tickets: DataFrame,
+    stg_boarding_passes: DataFrame,
+    dim_passenger_df: DataFrame,
+    dim_aircraft_df: DataFrame,
+    dim_airport_df: DataFrame,
+    load_ts: dt.datetime,
+    start_id: int = 0,
+    small_dim_rows: tuple[int | None, int | None] = (None, None),
+) -> DataFrame:
+    """The 20-column boardings fact: one row per (leg, flight, ticket, pass) match.
+
+    ``fact_id`` is ``start_id + 1 + monotonically_increasing_id()``: unique
+    (each output partition owns a disjoint id range, and only one attempt of a
+    task is ever committed), above the previous maximum, and free of any extra
+    shuffle or pass over the data.  Values are otherwise open and sparse.
+    ``small_dim_rows`` gives recorded row counts of the aircraft and airport
+    dimensions, if known; they are broadcast only when proven small.
+    """
+    flights, tickets = keyed_flights_and_tickets(
+        stg_flights, stg_tickets, dim_passenger_df, dim_aircraft_df, dim_airport_df, small_dim_rows
+    )
+    return fact_from_keyed(stg_ticket_flights, flights, tickets, stg_boarding_passes, load_ts, start_id)
+
+
 # -- loads into the warehouse -----------------------------------------------------------------
 
 

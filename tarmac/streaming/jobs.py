@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import mart
 from tarmac.plans.jobs import new_warehouse, read_sources
-from tarmac.plans.staging import stg_boarding_passes, stg_flights, stg_ticket_flights, stg_tickets
+from tarmac.plans.staging import (
+    stg_aircrafts,
+    stg_airports,
+    stg_boarding_passes,
+    stg_flights,
+    stg_ticket_flights,
+    stg_tickets,
+)
 from tarmac.session import configure, scratch_path
 from tarmac.sources.schemas import BOARDING_PASSES, FLIGHTS, TICKET_FLIGHTS, TICKETS
+from tarmac.sources.warehouse import Warehouse
 from tarmac.streaming import loads
 
 
@@ -95,8 +103,6 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, root: str | None
     """Running legs and revenue per departure date while legs stream in."""
     configure(spark)
     root = root or scratch_path(spark, "stream-revenue")
-    from tarmac.sources.warehouse import Warehouse
-
     wh = Warehouse(spark, root)
     flights = read_sources(spark, source_dir)["flights"]
     _wait(
@@ -116,21 +122,28 @@ def stream_fact_append(spark: SparkSession, source_dir: str, root: str | None =
     root = root or scratch_path(spark, "stream-fact")
     src = read_sources(spark, source_dir)
     wh = new_warehouse(spark)
-    from tarmac.plans.staging import stg_aircrafts, stg_airports
-
     flights = stg_flights(src["flights"], ts)
     tickets = stg_tickets(src["tickets"], ts)
     passes = stg_boarding_passes(src["boarding_passes"], ts)
     wh.replace(mart.dim_airport(None, stg_airports(src["airports"], ts), ts), mart.MART, "dim_airport")
     wh.replace(mart.dim_aircraft(None, stg_aircrafts(src["aircrafts"], ts), ts), mart.MART, "dim_aircraft")
     wh.replace(mart.dim_passenger(None, tickets, ts), mart.MART, "dim_passenger")
-    dims = (wh.read(mart.MART, "dim_passenger"), wh.read(mart.MART, "dim_aircraft"), wh.read(mart.MART, "dim_airport"))
-    sizes = (wh.rows(mart.MART, "dim_aircraft"), wh.rows(mart.MART, "dim_airport"))
+    # The flight and ticket sides are keyed once and stored; each micro-batch
+    # of legs then only joins against these tables and the passes.
+    flights_keyed, tickets_keyed = mart.keyed_flights_and_tickets(
+        flights,
+        tickets,
+        wh.read(mart.MART, "dim_passenger"),
+        wh.read(mart.MART, "dim_aircraft"),
+        wh.read(mart.MART, "dim_airport"),
+        (wh.rows(mart.MART, "dim_aircraft"), wh.rows(mart.MART, "dim_airport")),
+    )
+    wh.replace(flights_keyed, "lookup", "flights")
+    wh.replace(tickets_keyed, "lookup", "tickets")
+    flights_keyed, tickets_keyed = wh.read("lookup", "flights"), wh.read("lookup", "tickets")
 
     def fact_rows(legs: DataFrame) -> DataFrame:
-        return mart.fct_boardings(
-            stg_ticket_flights(legs, ts), flights, tickets, passes, *dims, ts, small_dim_rows=sizes
-        )
+        return mart.fact_from_keyed(stg_ticket_flights(legs, ts), flights_keyed, tickets_keyed, passes, ts)
 
     _wait(
         loads.fact_append_stream(
