@@ -1,6 +1,7 @@
 """Keyed writes, surrogate keys, lookups and data checks."""
 
 from tarmac.operators.checks import (
+    DuplicateKeyError,
     key_violations,
     null_counts,
     raise_on_duplicates,
@@ -8,7 +9,6 @@ from tarmac.operators.checks import (
     unique_key_check,
 )
 from tarmac.operators.keys import (
-    DuplicateKeyError,
     audit_stamp,
     insert_if_absent,
     surrogate_keys,

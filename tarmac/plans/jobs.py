@@ -12,7 +12,6 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.plans import mart, refresh, reports
 from tarmac.plans.staging import STAGING, STAGING_MODELS, staging_build as _staging_build

@@ -24,6 +24,7 @@ from tarmac.functions import (
     days_between,
     is_weekend,
     json_text,
+    localized_label,
     minutes_between,
     month_key,
     to_money,
@@ -320,8 +321,6 @@ FROM g LEFT JOIN airports a ON a.airport_code = g.departure_airport
 
 def delay_by_aircraft(t: Tables) -> DataFrame:
     """Average and worst delays per aircraft code, with the resolved model name."""
-    from tarmac.functions import localized_label
-
     dep = minutes_between("scheduled_departure", "actual_departure")
     arr = minutes_between("scheduled_arrival", "actual_arrival")
     grouped = distinct_flights(t).groupBy("aircraft_code").agg(
