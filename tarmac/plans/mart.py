@@ -420,6 +420,25 @@ def dimensions_load(
     return spark.createDataFrame([(s.name, s.rows) for s in staged], "table_name string, rows bigint")
 
 
+def dimension_load(wh: Warehouse, name: str, load_ts: dt.datetime, latest_ticket_wins: bool = False) -> int:
+    """Merge one dimension from its staged table and publish it on its own; returns its rows.
+
+    Use :func:`dimensions_load` when the three dimensions must change together."""
+    sk = DIM_KEYS[name]
+    existing = wh.read_or_none(MART, name)
+    top = wh.metric(MART, name, f"max:{sk}")
+    if name == "dim_airport":
+        df = dim_airport(existing, wh.read("staging", "airports"), load_ts, top)
+    elif name == "dim_aircraft":
+        df = dim_aircraft(existing, wh.read("staging", "aircrafts"), load_ts, top)
+    else:
+        df = dim_passenger(existing, wh.read("staging", "tickets"), load_ts, latest_ticket_wins, top)
+    wh.create_layer(MART)
+    staged = wh.stage(df, MART, name, (), [F.max(sk).alias(f"max:{sk}")])
+    wh.publish(staged)
+    return staged.rows
+
+
 def fact_frame(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
     """The fact rows for this run, from published staging and dimensions."""
     previous = wh.read_or_none(MART, "fct_boardings")

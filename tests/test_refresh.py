@@ -152,3 +152,11 @@ def test_fact_partitioned_by_month(spark, refreshed):
 def test_table_counts_reads_recorded_counts(refreshed, spark):
     _, wh, counts, _ = refreshed
     assert {(r.layer, r.table_name) for r in table_counts(spark, wh).collect()} == set(counts)
+
+
+def test_single_dimension_load_keeps_keys(spark, refreshed):
+    _, wh, counts, first = refreshed
+    before = {r[1]: r[0] for r in first["dim_aircraft"]}
+    assert mart.dimension_load(wh, "dim_aircraft", T2) == counts[("mart", "dim_aircraft")]
+    after = {r.aircraft_code: r.aircraft_sk for r in wh.read("mart", "dim_aircraft").collect()}
+    assert after == before
