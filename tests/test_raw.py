@@ -86,3 +86,12 @@ def test_ingest_all_reports_source_counts(spark):
     src = FileSource(data_dir("sf0.001"))
     out = {r.table_name: r.rows_copied for r in raw_ingest_all(spark, src, Warehouse(spark, scratch_path(spark, "wh"))).collect()}
     assert out == {t: src.read(spark, t).count() for t in SOURCE_TABLES}
+
+
+def test_unreachable_database_is_a_source_error(spark):
+    from tarmac.sources.scan import JdbcSource
+
+    # A URL no installed driver accepts: the scan must fail with a clear error, not an empty table.
+    source = JdbcSource("jdbc:nowhere://host/db", partitioning={"flights": ("flight_id", 0, 100, 4)})
+    with pytest.raises(SourceError):
+        source.read(spark, "flights")
