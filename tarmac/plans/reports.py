@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tarmac.functions import (
     date_key,
     days_between,
-    is_weekend,
     json_text,
     localized_label,
     minutes_between,
