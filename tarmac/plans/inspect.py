@@ -49,7 +49,12 @@ def raw_conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return _conform(_scan(spark, FileSource(source_dir), "flights"), FLIGHTS)
 
 
-RAW_CONFORM_TYPES_SQL = "SELECT * FROM flights"
+RAW_CONFORM_TYPES_SQL = """
+SELECT flight_id, flight_no, scheduled_departure AT TIME ZONE 'UTC' AS scheduled_departure,
+       scheduled_arrival AT TIME ZONE 'UTC' AS scheduled_arrival, actual_departure AT TIME ZONE 'UTC' AS actual_departure,
+       actual_arrival AT TIME ZONE 'UTC' AS actual_arrival, status, aircraft_code, departure_airport, arrival_airport
+FROM flights
+"""
 
 
 def raw_json_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +84,9 @@ def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.insert_if_absent(once, bookings, ["book_ref"])
 
 
-INSERT_IF_ABSENT_SQL = "SELECT DISTINCT * FROM bookings"
+INSERT_IF_ABSENT_SQL = """
+SELECT DISTINCT book_ref, book_date AT TIME ZONE 'UTC' AS book_date, total_amount FROM bookings
+"""
 
 
 def unique_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,7 +216,7 @@ def to_instant(spark: SparkSession, source_dir: str) -> DataFrame:
     return bookings.select("book_ref", fn.to_instant("book_date").alias("book_date"))
 
 
-TO_INSTANT_SQL = "SELECT book_ref, book_date FROM bookings"
+TO_INSTANT_SQL = "SELECT book_ref, book_date AT TIME ZONE 'UTC' AS book_date FROM bookings"
 
 
 def minutes_between(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -702,7 +702,7 @@ WITH b AS (SELECT DISTINCT book_ref, book_date FROM bookings),
 fd AS (SELECT t.book_ref, min(f.scheduled_departure) AS first_departure
        FROM ticket_flights tf JOIN flights f ON tf.flight_id = f.flight_id
        JOIN tickets t ON tf.ticket_no = t.ticket_no GROUP BY t.book_ref)
-SELECT b.book_ref, b.book_date, fd.first_departure,
+SELECT b.book_ref, b.book_date AT TIME ZONE 'UTC' AS book_date, fd.first_departure AT TIME ZONE 'UTC' AS first_departure,
        (epoch_us(fd.first_departure) - epoch_us(b.book_date)) / 86400e6 AS lead_days
 FROM b LEFT JOIN fd ON b.book_ref = fd.book_ref
 """
