@@ -495,6 +495,7 @@ def fact_monthly_load(wh: Warehouse, load_ts: dt.datetime, name: str = "fct_boar
 
 def lookup_misses(fact: DataFrame, dim_date_df: DataFrame) -> DataFrame:
     """One row counting fact rows with no pass, failed lookups, or a date outside the calendar."""
+    # A calendar holds one row per day of its range: bounded by its parameters, not by the data.
     cal = F.broadcast(dim_date_df.select("date_sk", F.lit(True).alias("_in_calendar")))
     rows = fact.join(cal, "date_sk", "left")
     return rows.agg(

@@ -6,6 +6,11 @@ a DataFrame; nothing is collected to the driver.  Reports that are defined
 "over the fact rows" use the same join as the boardings fact
 (:func:`tarmac.plans.mart.leg_rows`) but skip lookups they do not need.
 
+Joins carry no broadcast hints except where the size is bounded by
+construction (the calendar, a top-k list); small reference tables are
+broadcast by Spark itself when their estimated or, under AQE, measured size
+is below the broadcast threshold.
+
 Where a report's result can be stated in plain SQL, a ``*_SQL`` constant
 below it gives that statement over the same source tables; the test suite
 runs it in DuckDB and compares.
@@ -198,6 +203,7 @@ SELECT month, fare_class, legs, revenue, legs / sum(legs) OVER (PARTITION BY mon
 def weekend_revenue(t: Tables) -> DataFrame:
     """Fact rows and revenue on weekend vs weekday departures via the calendar;
     dates outside the calendar form the NULL group."""
+    # The calendar has days + 1 rows (1,826 by default), a bound set by its parameters.
     cal = F.broadcast(calendar(t["flights"].sparkSession).select("date_sk", "is_weekend"))
     rows = fact_rows(t).select(date_key("scheduled_departure").alias("date_sk"), "amount")
     return (
@@ -299,7 +305,7 @@ def on_time_performance(t: Tables, threshold_minutes: float = 15.0) -> DataFrame
     names = t["airports"].select(
         F.col("airport_code").alias("departure_airport"), trim_text("airport_name").alias("airport_name")
     )
-    return grouped.join(F.broadcast(names), "departure_airport", "left").select(
+    return grouped.join(names, "departure_airport", "left").select(
         "departure_airport",
         "airport_name",
         "arrived",
@@ -329,7 +335,7 @@ def delay_by_aircraft(t: Tables) -> DataFrame:
         F.max(arr).alias("max_arrival_delay"),
     )
     models = t["aircrafts"].select("aircraft_code", localized_label("model").alias("model"))
-    return grouped.join(F.broadcast(models), "aircraft_code", "left").select(
+    return grouped.join(models, "aircraft_code", "left").select(
         "aircraft_code", "model", "flights", "avg_departure_delay", "avg_arrival_delay", "max_arrival_delay"
     )
 
@@ -503,7 +509,7 @@ def seat_load_factor(t: Tables) -> DataFrame:
     flights = distinct_flights(t).select("flight_id", "aircraft_code")
     return (
         boarded.join(flights, "flight_id", "inner")
-        .join(F.broadcast(seats), "aircraft_code", "left")
+        .join(seats, "aircraft_code", "left")
         .select(
             "flight_id",
             "aircraft_code",
@@ -979,7 +985,7 @@ def route_monthly_load_factor(t: Tables) -> DataFrame:
         "aircraft_code",
         month_key("scheduled_departure").alias("month"),
     )
-    per_flight = flights.join(F.broadcast(seats), "aircraft_code", "left").join(boarded, "flight_id", "left")
+    per_flight = flights.join(seats, "aircraft_code", "left").join(boarded, "flight_id", "left")
     return (
         per_flight.groupBy("departure_airport", "arrival_airport", "month")
         .agg(
