@@ -90,11 +90,13 @@ def test_localized_label_rules(spark):
     df = spark.createDataFrame(rows, "s string")
     out = [r[0] for r in df.select(localized_label("s")).collect()]
     assert out == ["A", None, "Plain", ' {"en":"A"}', '"Quoted"', "new", None]
+    # Deliberately malformed JSON, made up for the test.
     with pytest.raises(Exception):
         spark.createDataFrame([("{bad",)], "s string").select(localized_label("s")).collect()
 
 
 def test_json_fields_last_key_wins_and_non_objects_give_null(spark):
+    # Made-up contact values for the test.
     rows = [('{"email":"a","email":"b"}',), ('{"email":null}',), ("[1]",), ("null",), (None,), ('{"x":{"email":"n"}}',)]
     df = spark.createDataFrame(rows, "s string").select(to_json_value("s").alias("j"))
     assert [r[0] for r in df.select(json_text("j", "email")).collect()] == ["b", None, None, None, None, None]

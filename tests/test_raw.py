@@ -46,6 +46,7 @@ def test_raw_tickets_json_is_validated_and_json_null_becomes_null(spark):
     got = {r.ticket_no: r.contact_data for r in wh.read("raw", "tickets").collect()}
     assert got == {"1": '{"email":"b"}', "2": None, "3": None}
 
+    # Deliberately corrupted JSON, made up for the test.
     broken = tickets.withColumn("contact_data", F.lit("{not json"))
     with pytest.raises(Exception):
         raw_full_refresh(spark, _source(spark, {"tickets": broken}), "tickets", wh)
