@@ -73,3 +73,49 @@ def test_scans_read_only_needed_columns(spark):
 def test_filters_reach_the_scan(spark):
     plan = _plan(reports.on_time_performance(read_sources(spark, data_dir("sf0.001"))))
     assert "PushedFilters: [IsNotNull(actual_arrival)" in plan
+
+
+def _ancestors(plan: str, needle: str) -> list[str]:
+    """Node lines above the first line containing ``needle`` in a plan tree."""
+    lines = plan.split("\n")
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    at = next(i for i, line in enumerate(lines) if needle in line)
+    chain, current = [], depth[at]
+    for i in range(at - 1, -1, -1):
+        if depth[i] < current:
+            chain.append(lines[i].strip(" :+-"))
+            current = depth[i]
+    return chain
+
+
+def test_at_scale_the_leg_stream_is_shuffled_twice(spark):
+    # With every size-based broadcast switched off (as for very large tables),
+    # legs are exchanged once on ticket_no and once on flight_id, no more.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        src = read_sources(spark, data_dir("sf0.001"))
+        tickets = stg_tickets(src["tickets"], TS)
+        fact = mart.fct_boardings(
+            stg_ticket_flights(src["ticket_flights"], TS),
+            stg_flights(src["flights"], TS),
+            tickets,
+            stg_boarding_passes(src["boarding_passes"], TS),
+            mart.dim_passenger(None, tickets, TS),
+            mart.dim_aircraft(None, stg_aircrafts(src["aircrafts"], TS), TS),
+            mart.dim_airport(None, stg_airports(src["airports"], TS), TS),
+            TS,
+            small_dim_rows=(10**9, 10**9),
+        )
+        chain = _ancestors(_plan(fact), "ticket_flights.parquet")
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    exchanges = [node for node in chain if node.startswith("Exchange")]
+    assert len(exchanges) == 2
+    assert "ticket_no" in exchanges[0] and "flight_id" in exchanges[1]
