@@ -118,34 +118,42 @@ def raw_copy(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def raw_copy_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace raw.flights with the source snapshot; the published copy."""
     return raw_copy(spark, source_dir, "flights")
 
 
 def raw_copy_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace raw.airports with the source snapshot; the published copy."""
     return raw_copy(spark, source_dir, "airports")
 
 
 def raw_copy_aircrafts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace raw.aircrafts with the source snapshot; the published copy."""
     return raw_copy(spark, source_dir, "aircrafts")
 
 
 def raw_copy_seats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace raw.seats with the source snapshot; the published copy."""
     return raw_copy(spark, source_dir, "seats")
 
 
 def raw_copy_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace raw.bookings with the source snapshot; the published copy."""
     return raw_copy(spark, source_dir, "bookings")
 
 
 def raw_copy_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace raw.tickets with the source snapshot; the published copy."""
     return raw_copy(spark, source_dir, "tickets")
 
 
 def raw_copy_ticket_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace raw.ticket_flights with the source snapshot; the published copy."""
     return raw_copy(spark, source_dir, "ticket_flights")
 
 
 def raw_copy_boarding_passes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace raw.boarding_passes with the source snapshot; the published copy."""
     return raw_copy(spark, source_dir, "boarding_passes")
 
 
@@ -168,30 +176,37 @@ def stage_table(spark: SparkSession, source_dir: str, table: str, load_ts: dt.da
 
 
 def stg_flights(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Write staging.flights from the source snapshot; the published table."""
     return stage_table(spark, source_dir, "flights", load_ts)
 
 
 def stg_airports(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Write staging.airports from the source snapshot; the published table."""
     return stage_table(spark, source_dir, "airports", load_ts)
 
 
 def stg_aircrafts(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Write staging.aircrafts from the source snapshot; the published table."""
     return stage_table(spark, source_dir, "aircrafts", load_ts)
 
 
 def stg_tickets(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Write staging.tickets from the source snapshot; the published table."""
     return stage_table(spark, source_dir, "tickets", load_ts)
 
 
 def stg_bookings(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Write staging.bookings from the source snapshot; the published table."""
     return stage_table(spark, source_dir, "bookings", load_ts)
 
 
 def stg_ticket_flights(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Write staging.ticket_flights from the source snapshot; the published table."""
     return stage_table(spark, source_dir, "ticket_flights", load_ts)
 
 
 def stg_boarding_passes(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Write staging.boarding_passes from the source snapshot; the published table."""
     return stage_table(spark, source_dir, "boarding_passes", load_ts)
 
 
