@@ -87,6 +87,7 @@ unique_key_violations = report_job(reports.unique_key_violations)
 repeated_rows_report = report_job(reports.repeated_rows_report)
 fact_fanout_audit = report_job(reports.fact_fanout_audit)
 route_monthly_load_factor = report_job(reports.route_monthly_load_factor)
+passenger_travel_summary = report_job(reports.passenger_travel_summary)
 
 
 def required_column_nulls_staged(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:

@@ -1007,3 +1007,67 @@ SELECT departure_airport, arrival_airport, month, count(*) AS flights, sum(s.sea
 FROM f LEFT JOIN s ON f.aircraft_code = s.aircraft_code LEFT JOIN b ON f.flight_id = b.flight_id
 GROUP BY 1, 2, 3
 """
+
+
+def passenger_travel_summary(t: Tables) -> DataFrame:
+    """Per passenger (non-NULL passenger_id): tickets, ticketed legs with a known
+    flight, flown legs (distinct passes), total fare and first and last departure.
+
+    Every figure is a grouped aggregate with map-side combining, so a
+    passenger holding a large share of all tickets is still spread over tasks.
+    """
+    tickets = t["tickets"].where(F.col("passenger_id").isNotNull()).select("ticket_no", "passenger_id")
+    per_ticket_legs = (
+        t["ticket_flights"]
+        .select("ticket_no", "flight_id", "amount")
+        .join(tickets, "ticket_no", "inner")
+        .groupBy("passenger_id")
+        .agg(F.sum("amount").cast("decimal(20,2)").alias("fare_total"))
+    )
+    known = (
+        _known_ticket_flights(t)
+        .join(tickets, "ticket_no", "inner")
+        .groupBy("passenger_id")
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            F.min("scheduled_departure").alias("first_departure"),
+            F.max("scheduled_departure").alias("last_departure"),
+        )
+    )
+    flown = (
+        _pass_pairs(t).join(tickets, "ticket_no", "inner").groupBy("passenger_id").agg(F.count(F.lit(1)).alias("flown_legs"))
+    )
+    counts = tickets.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("tickets"))
+    return (
+        counts.join(known, "passenger_id", "left")
+        .join(flown, "passenger_id", "left")
+        .join(per_ticket_legs, "passenger_id", "left")
+        .select(
+            "passenger_id",
+            "tickets",
+            F.coalesce("legs", F.lit(0)).alias("legs"),
+            F.coalesce("flown_legs", F.lit(0)).alias("flown_legs"),
+            "fare_total",
+            "first_departure",
+            "last_departure",
+        )
+    )
+
+
+PASSENGER_TRAVEL_SUMMARY_SQL = """
+WITH t AS (SELECT ticket_no, passenger_id FROM tickets WHERE passenger_id IS NOT NULL),
+f AS (SELECT DISTINCT flight_id, scheduled_departure FROM flights),
+k AS (SELECT t.passenger_id, count(*) AS legs, min(f.scheduled_departure) AS first_departure,
+             max(f.scheduled_departure) AS last_departure
+      FROM (SELECT DISTINCT ticket_no, flight_id FROM ticket_flights) l
+      JOIN f ON l.flight_id = f.flight_id JOIN t ON l.ticket_no = t.ticket_no GROUP BY 1),
+p AS (SELECT t.passenger_id, count(*) AS flown_legs FROM (SELECT DISTINCT ticket_no, flight_id FROM boarding_passes) b
+      JOIN t ON b.ticket_no = t.ticket_no GROUP BY 1),
+m AS (SELECT t.passenger_id, CAST(sum(tf.amount) AS DECIMAL(20,2)) AS fare_total FROM ticket_flights tf
+      JOIN t ON tf.ticket_no = t.ticket_no GROUP BY 1),
+c AS (SELECT passenger_id, count(*) AS tickets FROM t GROUP BY 1)
+SELECT c.passenger_id, c.tickets, coalesce(k.legs, 0) AS legs, coalesce(p.flown_legs, 0) AS flown_legs, m.fare_total,
+       k.first_departure AT TIME ZONE 'UTC' AS first_departure, k.last_departure AT TIME ZONE 'UTC' AS last_departure
+FROM c LEFT JOIN k ON c.passenger_id = k.passenger_id LEFT JOIN p ON c.passenger_id = p.passenger_id
+LEFT JOIN m ON c.passenger_id = m.passenger_id
+"""

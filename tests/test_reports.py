@@ -46,6 +46,7 @@ CHECKED = {
     "status_normalisation_profile": reports.STATUS_NORMALISATION_PROFILE_SQL,
     "fact_fanout_audit": reports.FACT_FANOUT_AUDIT_SQL,
     "route_monthly_load_factor": reports.ROUTE_MONTHLY_LOAD_FACTOR_SQL,
+    "passenger_travel_summary": reports.PASSENGER_TRAVEL_SUMMARY_SQL,
 }
 
 
