@@ -159,3 +159,36 @@ def staging_build(
         raise errors[0]
     wh.publish(*staged)
     return spark.createDataFrame([(s.name, s.rows) for s in staged], "table_name string, rows bigint")
+
+
+# Reference SQL for the staging models whose output plain SQL states exactly;
+# ``{load_ts}`` is the run's stamp as an ISO timestamp literal.
+STG_FLIGHTS_SQL = """
+SELECT flight_id, flight_no, scheduled_departure, scheduled_arrival, actual_departure, actual_arrival,
+       upper(trim(status)) AS status, aircraft_code, departure_airport, arrival_airport,
+       (epoch_us(actual_departure) - epoch_us(scheduled_departure)) / 60e6 AS departure_delay_minutes,
+       (epoch_us(actual_arrival) - epoch_us(scheduled_arrival)) / 60e6 AS arrival_delay_minutes,
+       TIMESTAMP '{load_ts}' AS load_timestamp
+FROM flights
+"""
+
+STG_AIRPORTS_SQL = """
+SELECT airport_code, trim(airport_name) AS airport_name, trim(city) AS city, coordinates, timezone,
+       TIMESTAMP '{load_ts}' AS load_timestamp
+FROM airports
+"""
+
+STG_BOOKINGS_SQL = """
+SELECT book_ref, book_date, CAST(total_amount AS DECIMAL(10,2)) AS total_amount, TIMESTAMP '{load_ts}' AS load_timestamp
+FROM bookings
+"""
+
+STG_TICKET_FLIGHTS_SQL = """
+SELECT ticket_no, flight_id, fare_conditions, CAST(amount AS DECIMAL(10,2)) AS amount,
+       TIMESTAMP '{load_ts}' AS load_timestamp
+FROM ticket_flights
+"""
+
+STG_BOARDING_PASSES_SQL = """
+SELECT ticket_no, flight_id, boarding_no, seat_no, TIMESTAMP '{load_ts}' AS load_timestamp FROM boarding_passes
+"""
