@@ -69,11 +69,22 @@ def unique_key_check(df: DataFrame, key: list[str], nulls_allowed: bool = True)
 
 
 def raise_on_duplicates(df: DataFrame, key: list[str], what: str) -> None:
-    """Fail if a non-NULL key value occurs twice; reads only the key columns."""
-    sample = unique_key_check(df.select(*key), key).take(3)
-    if sample:
-        shown = ", ".join(str(tuple(r[c] for c in key)) for r in sample)
-        raise DuplicateKeyError(f"{what}: key {key} repeats in the batch, e.g. {shown}")
+    """Fail if a non-NULL key value occurs twice; reads only the key columns.
+
+    One aggregate over all partitions at once gives the number of repeated
+    values and the smallest of them as an example (a ``take`` would scan the
+    partitions in growing rounds when, as usual, there is nothing to find).
+    """
+    found = (
+        unique_key_check(df.select(*key), key)
+        .agg(F.count(F.lit(1)).alias("values"), F.min(F.struct(*key)).alias("example"))
+        .first()
+    )
+    if found["values"]:
+        example = tuple(found["example"])
+        raise DuplicateKeyError(
+            f"{what}: {found['values']} values of key {key} repeat in the batch, e.g. {example}"
+        )
 
 
 def repeated_rows(df: DataFrame, table: str) -> DataFrame:
