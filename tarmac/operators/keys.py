@@ -126,25 +126,35 @@ def upsert_scd1(
         kept = None
     else:
         start = previous_max if previous_max is not None else (target.agg(F.max(sk)).first()[0] or 0)
-        # Rows with a NULL key can never match, so they bypass both joins:
-        # however many there are, they never pile into one shuffle partition.
+        # One full outer join on the natural key sorts every row into kept,
+        # updated or new; it is checkpointed so that both uses below read it
+        # instead of joining twice.  Rows with a NULL key can never match, so
+        # they bypass the join: however many there are, they never pile into
+        # one shuffle partition.
         b = staged.where(F.col(key).isNotNull()).select(
             F.col(key).alias("_b_key"),
             *[F.col(c).alias(f"_b_{c}") for c in [*attrs, stamp]],
         ).withColumn("_b_hit", F.lit(True))
         keyed_target = target.where(F.col(key).isNotNull())
-        joined = keyed_target.join(b, keyed_target[key] == b["_b_key"], "left")
-        kept = joined.select(
-            F.col(sk),
-            F.col(key),
-            *[
-                F.when(F.col("_b_hit"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
-                for c in [*attrs, stamp]
-            ],
-        ).unionByName(target.where(F.col(key).isNull()).select(*out_cols))
+        shared_dir(target.sparkSession)
+        merged = (
+            keyed_target.join(b, keyed_target[key] == b["_b_key"], "full_outer")
+            .select(
+                F.col(sk),
+                F.coalesce(F.col(key), F.col("_b_key")).alias(key),
+                *[
+                    F.when(F.col("_b_hit"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
+                    for c in [*attrs, stamp]
+                ],
+            )
+            .checkpoint(eager=True)
+        )
+        kept = merged.where(F.col(sk).isNotNull()).unionByName(
+            target.where(F.col(key).isNull()).select(*out_cols)
+        )
         staged = (
-            staged.where(F.col(key).isNotNull())
-            .join(keyed_target.select(key), key, "left_anti")
+            merged.where(F.col(sk).isNull())
+            .select(key, *attrs, stamp)
             .unionByName(staged.where(F.col(key).isNull()))
         )
 
