@@ -96,3 +96,16 @@ def test_unreachable_database_is_a_source_error(spark):
     source = JdbcSource("jdbc:nowhere://host/db", partitioning={"flights": ("flight_id", 0, 100, 4)})
     with pytest.raises(SourceError):
         source.read(spark, "flights")
+
+
+def test_one_failing_copy_does_not_stop_the_others(spark):
+    src = FileSource(data_dir("sf0.001"))
+    flights = src.read(spark, "flights")
+    airports = src.read(spark, "airports")
+    # A source folder holding two of the tables: the missing ones fail, the present ones publish.
+    partial = _source(spark, {"flights": flights, "airports": airports})
+    wh = Warehouse(spark, scratch_path(spark, "wh"))
+    with pytest.raises(SourceError):
+        raw_ingest_all(spark, partial, wh)
+    assert wh.rows("raw", "flights") == flights.count() and wh.rows("raw", "airports") == airports.count()
+    assert not wh.exists("raw", "tickets")
