@@ -143,10 +143,14 @@ def test_restart_after_a_stop_reaches_the_uninterrupted_state(spark):
 
 
 def test_fact_partitioned_by_month(spark, refreshed):
-    _, wh, counts, _ = refreshed
+    path, wh, counts, _ = refreshed
     months = {r.month: r.rows for r in mart.fact_monthly_load(wh, T1).collect()}
     assert sum(months.values()) == counts[("mart", "fct_boardings")]
-    assert all(190001 < m < 210001 for m in months)
+    expected = duck(path).sql(
+        "SELECT CAST(strftime(scheduled_departure AT TIME ZONE 'UTC', '%Y%m') AS INTEGER), count(*) "
+        f"FROM ({FACT_SQL}) GROUP BY 1"
+    ).fetchall()
+    assert months == dict(expected)
 
 
 def test_table_counts_reads_recorded_counts(refreshed, spark):
