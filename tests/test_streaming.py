@@ -122,3 +122,14 @@ def test_streamed_fact_equals_batch_fact(spark):
     assert streamed.count() == batch.count()
     # Surrogate keys are numbered in natural-key order, so both runs agree on them.
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_streamed_staged_tickets_equal_batch_staging(spark):
+    from tarmac.streaming.jobs import stream_stg_tickets
+
+    path = data_dir("odd")
+    cols = ["ticket_no", "book_ref", "passenger_id", "passenger_name", F.to_json("contact_data").alias("contact")]
+    streamed = stream_stg_tickets(spark, path).select(*cols)
+    batch = stg_tickets(read_sources(spark, path)["tickets"], dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)).select(*cols)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
