@@ -1,0 +1,43 @@
+"""Connected components by alternating large-star and small-star."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarmac.llm.tables import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``links`` (columns ``a``, ``b``) can reach.
+
+    Returns ``node`` and ``component``, one row per node that has a link to
+    another node.  Every pass shuffles the links as narrow rows.  Smallest
+    neighbours are found by an aggregate and written before they are joined, so
+    a node with a large share of all links is combined on the map side first and
+    split over tasks in the join.
+    """
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        links = stored(_small_star(_large_star(links)), "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        before = now
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")), "roots")
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smallest = stored(links.groupBy("a").agg(F.min("b").alias("root")), "roots")
+    inner = links.join(smallest, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    return inner.unionByName(smallest.select("a", F.col("root").alias("b"))).distinct()
