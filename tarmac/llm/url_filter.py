@@ -62,11 +62,11 @@ def _links(pages: DataFrame) -> DataFrame:
     """Steps that trust and distrust take: ``kind``, ``host``, ``to`` and the share that goes there.
 
     Pages link hosts to each other.  A subdomain and its parent domain, where
-    both are known, count as linked too, since one owner runs both.
+    both have a dot, count as linked too, since one owner runs both.
     """
     targets = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)), lower_ascii))
     found = pages.where("host <> ''").select("host", F.explode(F.concat(F.coalesce(targets, F.array()), F.array(F.regexp_replace("host", r"^[^.]*\.", "")))).alias("to"))
-    links = stored(found.where("host <> to").groupBy("host", "to").agg(F.count("*").alias("links")), "host_links")
+    links = stored(found.where("host <> to and contains(to, '.')").groupBy("host", "to").agg(F.count("*").alias("links")), "host_links")
     parents = links.where(F.endswith("host", F.concat(F.lit("."), "to"))).select(F.col("to").alias("host"), F.col("host").alias("to"), "links")
     forward = links.unionByName(parents)
     steps = forward.select(F.lit("allow").alias("kind"), "host", "to", "links").unionByName(forward.select(F.lit("block").alias("kind"), F.col("to").alias("host"), F.col("host").alias("to"), "links"))
