@@ -222,45 +222,48 @@ def staging_build(spark: SparkSession, source_dir: str, load_ts: dt.datetime | N
 # -- mart -------------------------------------------------------------------------------------
 
 
-def _dimension_job(spark, source_dir, table, build, load_ts) -> DataFrame:
+def _dimension_job(spark, source_dir, table, name, load_ts, wh=None, latest_ticket_wins=False) -> DataFrame:
     configure(spark)
-    wh = new_warehouse(spark)
-    staged = STAGING_MODELS[table](raw_prepare(spark, FileSource(source_dir), table), _now(load_ts))
-    name, df = build(staged, _now(load_ts))
-    wh.replace(df, mart.MART, name)
+    wh = wh or new_warehouse(spark)
+    wh.replace(STAGING_MODELS[table](raw_prepare(spark, FileSource(source_dir), table), _now(load_ts)), "staging", table)
+    mart.dimension_load(wh, name, _now(load_ts), latest_ticket_wins)
     return wh.read(mart.MART, name)
 
 
-def dim_airport_upsert(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    """First load of the airport dimension from staged airports."""
-    return _dimension_job(
-        spark, source_dir, "airports", lambda s, ts: ("dim_airport", mart.dim_airport(None, s, ts)), load_ts
-    )
+def dim_airport_upsert(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Merge staged airports into the airport dimension of ``wh`` (by default a new warehouse)."""
+    return _dimension_job(spark, source_dir, "airports", "dim_airport", load_ts, wh)
+
+
+def dim_aircraft_upsert(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Merge staged aircrafts into the aircraft dimension of ``wh`` (by default a new warehouse)."""
+    return _dimension_job(spark, source_dir, "aircrafts", "dim_aircraft", load_ts, wh)
 
 
-def dim_aircraft_upsert(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    """First load of the aircraft dimension from staged aircrafts."""
-    return _dimension_job(
-        spark, source_dir, "aircrafts", lambda s, ts: ("dim_aircraft", mart.dim_aircraft(None, s, ts)), load_ts
-    )
+def dim_passenger_upsert(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Merge staged tickets into the passenger dimension; a passenger on two tickets fails it."""
+    return _dimension_job(spark, source_dir, "tickets", "dim_passenger", load_ts, wh)
 
 
-def dim_passenger_upsert(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    """First load of the passenger dimension; a passenger on two tickets fails it."""
-    return _dimension_job(
-        spark, source_dir, "tickets", lambda s, ts: ("dim_passenger", mart.dim_passenger(None, s, ts)), load_ts
-    )
+def dim_passenger_upsert_ordered(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Merge staged tickets into the passenger dimension, the latest ticket winning per passenger."""
+    return _dimension_job(spark, source_dir, "tickets", "dim_passenger", load_ts, wh, latest_ticket_wins=True)
 
 
-def dim_passenger_upsert_ordered(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    """First load of the passenger dimension, the latest ticket winning per passenger."""
-    return _dimension_job(
-        spark,
-        source_dir,
-        "tickets",
-        lambda s, ts: ("dim_passenger", mart.dim_passenger(None, s, ts, latest_ticket_wins=True)),
-        load_ts,
-    )
+def warehouse_retention(spark: SparkSession, source_dir: str, keep: int = 1) -> DataFrame:
+    """Refresh twice, remove what the second refresh superseded, and compare the
+    published rows of each table with the rows left in storage."""
+    configure(spark)
+    wh = new_warehouse(spark)
+    first = dt.datetime.now(dt.timezone.utc)
+    for load_ts in (first, first + dt.timedelta(days=1)):
+        tables = refresh.warehouse_refresh(spark, FileSource(source_dir), wh, load_ts).collect()
+    wh.remove_superseded(keep)
+    rows = []
+    for r in tables:
+        stored = spark.read.parquet(f"{wh.root}/{r.layer}/{r.table_name}/v-*").count()
+        rows.append((r.layer, r.table_name, wh.read(r.layer, r.table_name).count(), stored))
+    return spark.createDataFrame(rows, "layer string, table_name string, rows bigint, stored_rows bigint")
 
 
 def _through_staging(spark: SparkSession, source_dir: str, load_ts: dt.datetime) -> Warehouse:

@@ -439,13 +439,20 @@ def dimension_load(wh: Warehouse, name: str, load_ts: dt.datetime, latest_ticket
     return staged.rows
 
 
+FILES_PER_MONTH = 8
+
+
+def last_fact_id(wh: Warehouse) -> int:
+    """The largest ``fact_id`` given so far; a load without rows keeps the one before it."""
+    recorded = wh.metric(MART, "fct_boardings", "max:fact_id")
+    if recorded is not None:
+        return int(recorded)
+    previous = wh.read_or_none(MART, "fct_boardings")
+    return 0 if previous is None else previous.agg(F.max("fact_id")).first()[0] or 0
+
+
 def fact_frame(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
     """The fact rows for this run, from published staging and dimensions."""
-    previous = wh.read_or_none(MART, "fct_boardings")
-    start_id = 0
-    if previous is not None:
-        recorded = wh.metric(MART, "fct_boardings", "max:fact_id")
-        start_id = int(recorded) if recorded is not None else (previous.agg(F.max("fact_id")).first()[0] or 0)
     return fct_boardings(
         wh.read("staging", "ticket_flights"),
         wh.read("staging", "flights"),
@@ -455,7 +462,7 @@ def fact_frame(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
         wh.read(MART, "dim_aircraft"),
         wh.read(MART, "dim_airport"),
         load_ts,
-        start_id=start_id,
+        start_id=last_fact_id(wh),
         small_dim_rows=(wh.rows(MART, "dim_aircraft"), wh.rows(MART, "dim_airport")),
     )
 
@@ -468,7 +475,7 @@ def fact_load(wh: Warehouse, load_ts: dt.datetime) -> int:
         MART,
         "fct_boardings",
         StructType.fromDDL(FACT_DDL),
-        metrics=[F.max("fact_id").alias("max:fact_id")],
+        metrics=[F.coalesce(F.max("fact_id"), F.lit(last_fact_id(wh))).alias("max:fact_id")],
     )
     return staged.rows
 
@@ -476,14 +483,15 @@ def fact_load(wh: Warehouse, load_ts: dt.datetime) -> int:
 def fact_monthly_load(wh: Warehouse, load_ts: dt.datetime, name: str = "fct_boardings_monthly") -> DataFrame:
     """Write the fact partitioned by ``month`` (yyyymm of the UTC scheduled departure).
 
-    The rows are range-partitioned on (month, flight, ticket) before writing,
-    so each task writes one or two month folders with evenly sized files, and a
-    hot flight is still spread over several tasks.  The new version replaces
+    The rows are dealt to tasks by month and a spread of the ticket number, so
+    a month has a few files of even size and a hot flight is still spread over
+    several tasks.  They are numbered after that, in the tasks that write them.  The new version replaces
     every partition at once; months absent from this load disappear.
     Returns ``(month, rows)`` read back from the published version.
     """
     fact = fact_frame(wh, load_ts).withColumn("month", month_key("scheduled_departure"))
-    laid_out = fact.repartitionByRange("month", "flight_id", "ticket_no")
+    ids = F.lit(last_fact_id(wh) + 1).cast("bigint") + F.monotonically_increasing_id()
+    laid_out = fact.repartition("month", F.pmod(F.xxhash64("ticket_no"), F.lit(FILES_PER_MONTH))).withColumn("fact_id", ids)
     staged = wh.stage(laid_out, MART, name, partition_by=("month",))
     wh.publish(staged)
     return (

@@ -14,7 +14,7 @@ from tarmac.operators.checks import unique_key_check
 from tarmac.plans.mart import MART, dim_date_load, dimensions_load, fact_load
 from tarmac.plans.staging import STAGING, STAGING_MODELS, staging_build
 from tarmac.session import configure
-from tarmac.sources.raw import RAW, raw_full_refresh, raw_ingest_all
+from tarmac.sources.raw import RAW, raw_ingest_all
 from tarmac.sources.schemas import SOURCE_TABLES
 from tarmac.sources.warehouse import Warehouse
 
@@ -41,16 +41,12 @@ def warehouse_refresh(
     for layer in (RAW, STAGING, MART):
         wh.create_layer(layer)
     # The calendar depends on nothing else, so it loads while raw is copied.
-    # Each staged table is built as soon as its raw copy is published; the
-    # staging layer is still published as a whole, after every table is done.
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    # Staging starts only after every raw copy has succeeded.
+    with ThreadPoolExecutor(max_workers=1) as pool:
         calendar = pool.submit(dim_date_load, spark, wh)
-        unstaged = pool.submit(raw_ingest_all, spark, source, wh, [t for t in SOURCE_TABLES if t not in STAGING_MODELS])
-        try:
-            staging_build(spark, wh, load_ts, before=lambda name: raw_full_refresh(spark, source, name, wh))
-        finally:
-            calendar.result()
-            unstaged.result()
+        raw_ingest_all(spark, source, wh)
+        calendar.result()
+    staging_build(spark, wh, load_ts)
     dimensions_load(spark, wh, load_ts, latest_ticket_wins)
     fact_load(wh, load_ts)
     return table_counts(spark, wh)

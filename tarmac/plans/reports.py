@@ -38,6 +38,7 @@ from tarmac.functions import (
 from tarmac.operators.checks import key_violations, null_counts, repeated_rows
 from tarmac.operators.keys import surrogate_keys
 from tarmac.plans.mart import calendar, leg_rows
+from tarmac.session import shared_dir
 from tarmac.sources.schemas import SOURCE_TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -264,7 +265,9 @@ SELECT month, rank, departure_airport, arrival_airport, revenue FROM k WHERE ran
 
 def fare_by_booking_lead(t: Tables) -> DataFrame:
     """Mean leg fare per fare class by whole weeks between booking and departure."""
-    flights = distinct_flights(t).select("flight_id", "scheduled_departure")
+    # Written out first: Spark splits a hot flight in a join only where nothing stands between the join and its shuffle.
+    shared_dir(t["flights"].sparkSession)
+    flights = distinct_flights(t).select("flight_id", "scheduled_departure").checkpoint()
     bookings = t["bookings"].dropDuplicates(["book_ref"]).select("book_ref", "book_date")
     tickets = t["tickets"].select("ticket_no", "book_ref")
     rows = (
@@ -555,8 +558,11 @@ def airport_traffic(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("arrivals")
     )
     boarded = (
-        _pass_pairs(t)
-        .join(flights, "flight_id", "inner")
+        t["boarding_passes"]
+        .select("ticket_no", "flight_id")
+        .join(t["flights"].select("flight_id", "departure_airport"), "flight_id", "inner")
+        .repartition("ticket_no")
+        .dropDuplicates(["ticket_no", "flight_id"])
         .groupBy(F.col("departure_airport").alias("airport_code"))
         .agg(F.count(F.lit(1)).alias("boarded"))
     )
@@ -621,11 +627,13 @@ SELECT l.passenger_id, n.passenger_name, l.legs FROM l LEFT JOIN n ON l.passenge
 
 
 def _known_ticket_flights(t: Tables) -> DataFrame:
-    """Distinct (ticket, flight) pairs whose flight exists, with the flight's times and airports."""
-    flights = distinct_flights(t).select(
-        "flight_id", "scheduled_departure", "scheduled_arrival", "departure_airport", "arrival_airport"
-    )
-    return t["ticket_flights"].select("ticket_no", "flight_id").distinct().join(flights, "flight_id", "inner")
+    """Distinct (ticket, flight) pairs whose flight exists, with the flight's times and airports.
+
+    Repeated legs and flights are dropped after the join, so that a hot flight can be split in it."""
+    flights = t["flights"].select("flight_id", "scheduled_departure", "scheduled_arrival", "departure_airport", "arrival_airport")
+    legs = t["ticket_flights"].select("ticket_no", "flight_id").join(flights, "flight_id", "inner")
+    # Every caller groups by ticket.  Dealing the rows by ticket here frees the join to split its partitions.
+    return legs.repartition("ticket_no").dropDuplicates(["ticket_no", "flight_id"])
 
 
 def ticket_itineraries(t: Tables) -> DataFrame:
@@ -685,7 +693,7 @@ def booking_lead_time(t: Tables) -> DataFrame:
     first_per_ticket = (
         t["ticket_flights"]
         .select("ticket_no", "flight_id")
-        .join(distinct_flights(t).select("flight_id", "scheduled_departure"), "flight_id", "inner")
+        .join(t["flights"].select("flight_id", "scheduled_departure"), "flight_id", "inner")  # repeated flights leave a minimum as it is
         .groupBy("ticket_no")
         .agg(F.min("scheduled_departure").alias("first_departure"))
     )
@@ -785,16 +793,17 @@ WHERE NOT EXISTS (SELECT 1 FROM ticket_flights tf WHERE tf.ticket_no = p.ticket_
 
 def leg_reference_gaps(t: Tables) -> DataFrame:
     """Ticket legs whose flight or ticket is missing, flagged by which one."""
-    flights = distinct_flights(t).select("flight_id", F.lit(True).alias("_has_flight"))
-    tickets = t["tickets"].select("ticket_no", F.lit(True).alias("_has_ticket")).dropDuplicates(["ticket_no"])
-    rows = t["ticket_flights"].join(flights, "flight_id", "left").join(tickets, "ticket_no", "left")
-    return rows.where(F.col("_has_flight").isNull() | F.col("_has_ticket").isNull()).select(
-        "ticket_no",
-        "flight_id",
-        "fare_conditions",
-        "amount",
-        F.col("_has_flight").isNull().alias("missing_flight"),
-        F.col("_has_ticket").isNull().alias("missing_ticket"),
+    legs, flights, tickets = t["ticket_flights"], t["flights"].select("flight_id"), t["tickets"].select("ticket_no")
+    no_flight, flown = legs.join(flights, "flight_id", "left_anti"), legs.join(flights, "flight_id", "left_semi")
+    parts = [(no_flight, "left_semi", True, False), (no_flight, "left_anti", True, True), (flown, "left_anti", False, True)]
+    return reduce(
+        DataFrame.unionByName,
+        [
+            rows.join(tickets, "ticket_no", how).select(
+                "ticket_no", "flight_id", "fare_conditions", "amount", F.lit(flight).alias("missing_flight"), F.lit(ticket).alias("missing_ticket")
+            )
+            for rows, how, flight, ticket in parts
+        ],
     )
 
 
@@ -932,14 +941,12 @@ def fact_fanout_audit(t: Tables) -> DataFrame:
     tickets or passes multiply them), ``fanout_rows`` the difference, and
     ``legs_amount`` / ``fact_amount`` / ``amount_inflation`` the same for money.
     """
-    known_ids = distinct_flights(t).select("flight_id", F.lit(True).alias("_known"))
-    legs = staged_legs(t).join(known_ids, "flight_id", "left").select(
-        F.lit("leg").alias("_kind"), F.coalesce("_known", F.lit(False)).alias("_known"), "amount"
-    )
-    fact = fact_rows(t, with_tickets=True).select(F.lit("fact").alias("_kind"), F.lit(True).alias("_known"), "amount")
+    known_legs = staged_legs(t).join(t["flights"].select("flight_id"), "flight_id", "left_semi")
+    legs = staged_legs(t).select(F.lit("leg").alias("_kind"), "amount").unionByName(known_legs.select(F.lit("known").alias("_kind"), "amount"))
+    fact = fact_rows(t, with_tickets=True).select(F.lit("fact").alias("_kind"), "amount")
     # Legs and fact rows in one stream, summed by kind in a single aggregate.
     is_leg, is_fact = F.col("_kind") == "leg", F.col("_kind") == "fact"
-    known_leg = is_leg & F.col("_known")
+    known_leg = F.col("_kind") == "known"
     totals = legs.unionByName(fact).agg(
         F.count_if(is_leg).alias("legs"),
         F.count_if(known_leg).alias("legs_known_flight"),
@@ -1016,41 +1023,20 @@ def passenger_travel_summary(t: Tables) -> DataFrame:
     Every figure is a grouped aggregate with map-side combining, so a
     passenger holding a large share of all tickets is still spread over tasks.
     """
-    tickets = t["tickets"].where(F.col("passenger_id").isNotNull()).select("ticket_no", "passenger_id")
-    per_ticket_legs = (
-        t["ticket_flights"]
-        .select("ticket_no", "flight_id", "amount")
-        .join(tickets, "ticket_no", "inner")
-        .groupBy("passenger_id")
-        .agg(F.sum("amount").cast("decimal(20,2)").alias("fare_total"))
-    )
-    known = (
-        _known_ticket_flights(t)
-        .join(tickets, "ticket_no", "inner")
-        .groupBy("passenger_id")
-        .agg(
-            F.count(F.lit(1)).alias("legs"),
-            F.min("scheduled_departure").alias("first_departure"),
-            F.max("scheduled_departure").alias("last_departure"),
-        )
-    )
-    flown = (
-        _pass_pairs(t).join(tickets, "ticket_no", "inner").groupBy("passenger_id").agg(F.count(F.lit(1)).alias("flown_legs"))
+    fares = t["ticket_flights"].groupBy("ticket_no").agg(F.sum("amount").alias("fare"))
+    known = _known_ticket_flights(t).groupBy("ticket_no").agg(
+        F.count(F.lit(1)).alias("legs"), F.min("scheduled_departure").alias("first"), F.max("scheduled_departure").alias("last")
     )
-    counts = tickets.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("tickets"))
-    return (
-        counts.join(known, "passenger_id", "left")
-        .join(flown, "passenger_id", "left")
-        .join(per_ticket_legs, "passenger_id", "left")
-        .select(
-            "passenger_id",
-            "tickets",
-            F.coalesce("legs", F.lit(0)).alias("legs"),
-            F.coalesce("flown_legs", F.lit(0)).alias("flown_legs"),
-            "fare_total",
-            "first_departure",
-            "last_departure",
-        )
+    flown = _pass_pairs(t).groupBy("ticket_no").agg(F.count(F.lit(1)).alias("flown_legs"))
+    tickets = t["tickets"].where(F.col("passenger_id").isNotNull()).select("ticket_no", "passenger_id")
+    per_ticket = tickets.join(fares, "ticket_no", "left").join(known, "ticket_no", "left").join(flown, "ticket_no", "left")
+    return per_ticket.groupBy("passenger_id").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.coalesce(F.sum("legs"), F.lit(0)).alias("legs"),
+        F.coalesce(F.sum("flown_legs"), F.lit(0)).alias("flown_legs"),
+        F.sum("fare").cast("decimal(20,2)").alias("fare_total"),
+        F.min("first").alias("first_departure"),
+        F.max("last").alias("last_departure"),
     )
 
 

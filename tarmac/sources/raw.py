@@ -76,18 +76,10 @@ def raw_not_null(df: DataFrame, table: str, columns: list[str] | tuple[str, ...]
 def raw_prepare(spark: SparkSession, source, table: str, spec: TableSpec | None = None) -> DataFrame:
     """Scan one source table and convert it to the raw representation.
 
-    A growing table stored as a few large files scans in fewer tasks than
-    there are cores, and every later stage reading its raw copy would inherit
-    that; only then are its rows spread over all cores before the copy.  A
-    large source already scans in many tasks and is never reshuffled, and the
-    fixed-size reference tables are left as they are.
+    The copy is a narrow stage without a shuffle: the source's file splits set how many tasks it has.
     """
     spec = spec or SOURCE_TABLES.get(table)
     df = raw_conform_types(source_scan(spark, source, table), spec)
-    if spec is not None and spec.grows:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
     return raw_json_columns(df, [c for c in (spec.json_columns if spec else ()) if c in df.columns])
 
 

@@ -11,8 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.operators.lookup import bounded_broadcast
 from tarmac.plans import mart
-from tarmac.plans.jobs import new_warehouse, read_sources
+from tarmac.plans.jobs import read_sources
 from tarmac.plans.staging import (
     stg_aircrafts,
     stg_airports,
@@ -42,60 +43,41 @@ def _wait(*queries) -> None:
             raise q.exception()
 
 
-def raw_append_job(spark: SparkSession, source_dir: str, table: str, spec, root: str | None = None) -> DataFrame:
+def _warehouse(spark: SparkSession, root: str | None, purpose: str) -> tuple[Warehouse, str]:
+    """The warehouse at ``root``, by default a new one, and the folder for its streams' progress."""
     configure(spark)
-    root = root or scratch_path(spark, f"stream-{table}")
-    _wait(
-        *loads.raw_append(
-            spark,
-            source_path(source_dir, table),
-            spec,
-            f"{root}/raw/{table}",
-            f"{root}/quarantine/{table}",
-            f"{root}/_checkpoints/{table}",
-        )
-    )
-    return spark.read.schema(spec.schema).parquet(f"{root}/raw/{table}")
+    wh = Warehouse(spark, root or scratch_path(spark, purpose))
+    return wh, f"{wh.root}/_checkpoints"
+
+
+def raw_append_job(spark: SparkSession, source_dir: str, spec, root: str | None = None) -> DataFrame:
+    wh, progress = _warehouse(spark, root, f"stream-{spec.name}")
+    _wait(loads.raw_append(spark, source_path(source_dir, spec.name), spec, wh, f"{progress}/raw-{spec.name}"))
+    return wh.read("raw", spec.name)
 
 
-def stream_raw_ticket_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_raw_ticket_flights(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Append ticket legs to raw as files arrive; returns the raw table."""
-    return raw_append_job(spark, source_dir, "ticket_flights", TICKET_FLIGHTS)
+    return raw_append_job(spark, source_dir, TICKET_FLIGHTS, root)
 
 
-def stream_raw_boarding_passes(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_raw_boarding_passes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Append boarding passes to raw as files arrive; returns the raw table."""
-    return raw_append_job(spark, source_dir, "boarding_passes", BOARDING_PASSES)
+    return raw_append_job(spark, source_dir, BOARDING_PASSES, root)
 
 
 def stream_stg_tickets(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage tickets as they arrive, quarantining invalid contact JSON; returns staging.tickets."""
-    configure(spark)
-    root = root or scratch_path(spark, "stream-tickets")
-    _wait(
-        *loads.stage_tickets_stream(
-            spark,
-            source_path(source_dir, "tickets"),
-            TICKETS,
-            f"{root}/staging/tickets",
-            f"{root}/quarantine/tickets",
-            f"{root}/_checkpoints/tickets",
-        )
-    )
-    return spark.read.parquet(f"{root}/staging/tickets")
+    wh, progress = _warehouse(spark, root, "stream-tickets")
+    _wait(loads.stage_tickets_stream(spark, source_path(source_dir, "tickets"), TICKETS, wh, f"{progress}/staging-tickets"))
+    return wh.read("staging", "tickets")
 
 
 def stream_flights_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Keep one current row per flight from a stream of flight rows."""
-    configure(spark)
-    root = root or scratch_path(spark, "stream-flights")
-    _wait(
-        loads.upsert_stream(
-            spark, source_path(source_dir, "flights"), FLIGHTS, f"{root}/current/flights", "flight_id",
-            f"{root}/_checkpoints/flights",
-        )
-    )
-    return loads.read_upserted(spark, f"{root}/current/flights", FLIGHTS)
+    wh, progress = _warehouse(spark, root, "stream-flights")
+    _wait(loads.upsert_stream(spark, source_path(source_dir, "flights"), FLIGHTS, wh, "flight_id", f"{progress}/current-flights"))
+    return loads.read_upserted(wh, FLIGHTS, "flight_id")
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -114,40 +96,43 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, root: str | None
 
 
 def stream_fact_append(spark: SparkSession, source_dir: str, root: str | None = None, load_ts: dt.datetime | None = None) -> DataFrame:
-    """Load flights, tickets, passes and dimensions first, then append fact rows
-    for ticket legs as they stream in; returns the appended fact."""
-    configure(spark)
+    """Append fact rows for ticket legs as they stream in; returns the published fact.
+
+    Flights, tickets and passes are looked up in the source.  The dimensions are
+    those published in the warehouse at ``root``; they are loaded first where
+    there are none, so a restart gives rows the same keys."""
+    wh, progress = _warehouse(spark, root, "stream-fact")
     ts = load_ts or dt.datetime.now(dt.timezone.utc)
-    root = root or scratch_path(spark, "stream-fact")
     src = read_sources(spark, source_dir)
-    wh = new_warehouse(spark)
-    flights = stg_flights(src["flights"], ts)
-    tickets = stg_tickets(src["tickets"], ts)
-    passes = stg_boarding_passes(src["boarding_passes"], ts)
-    wh.replace(mart.dim_airport(None, stg_airports(src["airports"], ts), ts), mart.MART, "dim_airport")
-    wh.replace(mart.dim_aircraft(None, stg_aircrafts(src["aircrafts"], ts), ts), mart.MART, "dim_aircraft")
-    wh.replace(mart.dim_passenger(None, tickets, ts), mart.MART, "dim_passenger")
+    tickets, passes = stg_tickets(src["tickets"], ts), stg_boarding_passes(src["boarding_passes"], ts)
+    builds = {
+        "dim_airport": lambda: mart.dim_airport(None, stg_airports(src["airports"], ts), ts),
+        "dim_aircraft": lambda: mart.dim_aircraft(None, stg_aircrafts(src["aircrafts"], ts), ts),
+        "dim_passenger": lambda: mart.dim_passenger(None, tickets, ts),
+    }
+    for name, build in builds.items():
+        if not wh.exists(mart.MART, name):
+            wh.replace(build(), mart.MART, name)
     # The flight and ticket sides are keyed once and stored; each micro-batch
     # of legs then only joins against these tables and the passes.
-    flights_keyed, tickets_keyed = mart.keyed_flights_and_tickets(
-        flights,
-        tickets,
-        wh.read(mart.MART, "dim_passenger"),
-        wh.read(mart.MART, "dim_aircraft"),
-        wh.read(mart.MART, "dim_airport"),
-        (wh.rows(mart.MART, "dim_aircraft"), wh.rows(mart.MART, "dim_airport")),
-    )
-    wh.replace(flights_keyed, "lookup", "flights")
-    wh.replace(tickets_keyed, "lookup", "tickets")
+    if not (wh.exists("lookup", "flights") and wh.exists("lookup", "tickets")):
+        keyed = mart.keyed_flights_and_tickets(
+            stg_flights(src["flights"], ts),
+            tickets,
+            wh.read(mart.MART, "dim_passenger"),
+            wh.read(mart.MART, "dim_aircraft"),
+            wh.read(mart.MART, "dim_airport"),
+            (wh.rows(mart.MART, "dim_aircraft"), wh.rows(mart.MART, "dim_airport")),
+        )
+        for name, df in zip(("flights", "tickets"), keyed):
+            wh.replace(df, "lookup", name)
     flights_keyed, tickets_keyed = wh.read("lookup", "flights"), wh.read("lookup", "tickets")
 
     def fact_rows(legs: DataFrame) -> DataFrame:
-        return mart.fact_from_keyed(stg_ticket_flights(legs, ts), flights_keyed, tickets_keyed, passes, ts)
+        # Only the batch's own tickets and passes are shuffled.
+        numbers = bounded_broadcast(legs.select("ticket_no").distinct())
+        own = [df.join(numbers, "ticket_no", "left_semi") for df in (tickets_keyed, passes)]
+        return mart.fact_from_keyed(stg_ticket_flights(legs, ts), flights_keyed, *own, ts)
 
-    _wait(
-        loads.fact_append_stream(
-            spark, source_path(source_dir, "ticket_flights"), TICKET_FLIGHTS, fact_rows,
-            f"{root}/fct_boardings", f"{root}/_checkpoints/fct_boardings",
-        )
-    )
-    return spark.read.parquet(f"{root}/fct_boardings").select(*mart.FACT_COLUMNS)
+    _wait(loads.fact_append_stream(spark, source_path(source_dir, "ticket_flights"), TICKET_FLIGHTS, fact_rows, wh, f"{progress}/fct_boardings"))
+    return wh.read(mart.MART, "fct_boardings").select(*mart.FACT_COLUMNS)

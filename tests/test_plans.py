@@ -17,6 +17,10 @@ from tarmac.plans.staging import (
     stg_ticket_flights,
     stg_tickets,
 )
+from tarmac.session import scratch_path
+from tarmac.sources.raw import raw_prepare
+from tarmac.sources.scan import FileSource
+from tarmac.sources.schemas import SOURCE_TABLES
 from tests.conftest import data_dir
 
 TS = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -119,3 +123,46 @@ def test_at_scale_the_leg_stream_is_shuffled_twice(spark):
     exchanges = [node for node in chain if node.startswith("Exchange")]
     assert len(exchanges) == 2
     assert "ticket_no" in exchanges[0] and "flight_id" in exchanges[1]
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        "booking_lead_time",
+        "fare_by_booking_lead",
+        "ticket_itineraries",
+        "connection_layovers",
+        "airport_traffic",
+        "leg_reference_gaps",
+        "passenger_travel_summary",
+        "fact_fanout_audit",
+    ],
+)
+def test_a_hot_flight_is_split_over_tasks(spark, report):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Spark splits a partition by the tasks that wrote it, so each table needs several files.
+        folder = scratch_path(spark, "files")
+        for name, table in read_sources(spark, data_dir("sf0.01")).items():
+            table.repartition(8).write.parquet(f"{folder}/{name}.parquet")
+        df = getattr(reports, report)(read_sources(spark, folder))
+        df.collect()
+        assert re.search(r"Join\(skew=true\) \[flight_id", _plan(df))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_raw_copies_are_not_shuffled(spark):
+    source = FileSource(data_dir("sf0.001"))
+    assert not any("Exchange" in _plan(raw_prepare(spark, source, table)) for table in SOURCE_TABLES)

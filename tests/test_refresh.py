@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import mart
+from tarmac.plans import jobs, mart
+from tarmac.plans.jobs import new_warehouse
+from tarmac.plans.mart import fact_load, last_fact_id, lookup_misses
 from tarmac.plans.refresh import mart_constraint_check, table_counts, warehouse_refresh
 from tarmac.session import scratch_path
 from tarmac.sources.scan import FileSource, SourceError
@@ -164,3 +166,59 @@ def test_single_dimension_load_keeps_keys(spark, refreshed):
     assert mart.dimension_load(wh, "dim_aircraft", T2) == counts[("mart", "dim_aircraft")]
     after = {r.aircraft_code: r.aircraft_sk for r in wh.read("mart", "dim_aircraft").collect()}
     assert after == before
+
+
+@pytest.mark.parametrize("table", ["seats", "tickets"])
+def test_no_staging_table_changes_when_a_raw_copy_fails(spark, table):
+    class Broken(FileSource):
+        def read(self, spark, name, schema=None):
+            if name == table:
+                raise SourceError(f"{table} is gone")
+            return super().read(spark, name, schema)
+
+    wh = new_warehouse(spark)
+    with pytest.raises(SourceError, match=f"{table} is gone"):
+        warehouse_refresh(spark, Broken(data_dir("sf0.001")), wh, T1)
+    assert not [t for t in wh.tables() if t.startswith("staging.")]
+
+
+def test_removal_leaves_what_is_published_and_later_loads_go_on(spark):
+    source, wh = FileSource(data_dir("sf0.001")), new_warehouse(spark)
+    for ts in (T1, T1 + dt.timedelta(days=1)):
+        warehouse_refresh(spark, source, wh, ts)
+    before = {t: wh.read(*t.split(".")).count() for t in wh.tables()}
+    keys = {r.passenger_id: r.passenger_sk for r in wh.read("mart", "dim_passenger").where("passenger_id is not null").collect()}
+    top = wh.metric("mart", "fct_boardings", "max:fact_id")
+    assert wh.remove_superseded() and not wh.remove_superseded()
+    assert {t: wh.read(*t.split(".")).count() for t in wh.tables()} == before
+    assert spark.read.parquet(f"{wh.root}/mart/fct_boardings/v-*").count() == before["mart.fct_boardings"]
+    warehouse_refresh(spark, source, wh, T1 + dt.timedelta(days=2))
+    assert wh.read("mart", "fct_boardings").agg({"fact_id": "min"}).first()[0] > top
+    assert {r.passenger_id: r.passenger_sk for r in wh.read("mart", "dim_passenger").where("passenger_id is not null").collect()} == keys
+
+
+def test_fact_ids_go_on_after_an_empty_load(spark):
+    wh = new_warehouse(spark)
+    warehouse_refresh(spark, FileSource(data_dir("sf0.001")), wh, T1)
+    top, legs = last_fact_id(wh), wh.read("staging", "ticket_flights")
+    wh.replace(legs.limit(0), "staging", "ticket_flights")
+    fact_load(wh, T1)
+    assert wh.rows("mart", "fct_boardings") == 0 and last_fact_id(wh) == top
+    wh.replace(legs, "staging", "ticket_flights")
+    fact_load(wh, T1)
+    assert wh.read("mart", "fct_boardings").agg({"fact_id": "min"}).first()[0] > top
+
+
+def test_dimension_jobs_merge_into_the_previous_dimension(spark):
+    wh, path = new_warehouse(spark), data_dir("sf0.001")
+    first = {r.airport_code: r.airport_sk for r in jobs.dim_airport_upsert(spark, path, T1, wh).collect()}
+    second = {r.airport_code: (r.airport_sk, r.load_timestamp.day) for r in jobs.dim_airport_upsert(spark, path, T1 + dt.timedelta(days=1), wh).collect()}
+    assert second == {code: (sk, (T1 + dt.timedelta(days=1)).day) for code, sk in first.items()}
+
+
+def test_lookup_misses_are_counted(spark):
+    # Made-up fact rows: one complete, one without a pass and a passenger, one outside the calendar.
+    columns = "date_sk int, boarding_no string, passenger_sk int, aircraft_sk int, departure_airport_sk int, arrival_airport_sk int"
+    fact = spark.createDataFrame([(20200101, "1", 1, 1, 1, 1), (20200101, None, None, 1, 1, 1), (20300101, "2", 1, None, None, 1)], columns)
+    calendar = spark.createDataFrame([(20200101,)], "date_sk int")
+    assert tuple(lookup_misses(fact, calendar).first()) == (3, 1, 1, 1, 1, 0, 1)

@@ -37,13 +37,14 @@ def test_raw_append_resumes_without_loss_or_copies(spark):
     incoming = f"{root}/incoming"
     keyed = legs.withColumn("_half", F.abs(F.xxhash64(*legs.columns)) % 2)
     keyed.where("_half = 0").drop("_half").write.parquet(f"{incoming}/a")
-    args = (spark, f"{incoming}/*", TICKET_FLIGHTS, f"{root}/raw", f"{root}/bad", f"{root}/cp")
-    _wait(*loads.raw_append(*args))
+    wh = Warehouse(spark, f"{root}/wh")
+    args = (spark, f"{incoming}/*", TICKET_FLIGHTS, wh, f"{root}/cp")
+    _wait(loads.raw_append(*args))
     # Restart with the same checkpoint: first again with nothing new, then after more files land.
-    _wait(*loads.raw_append(*args))
+    _wait(loads.raw_append(*args))
     keyed.where("_half = 1").drop("_half").write.parquet(f"{incoming}/b")
-    _wait(*loads.raw_append(*args))
-    raw = spark.read.schema(TICKET_FLIGHTS.schema).parquet(f"{root}/raw")
+    _wait(loads.raw_append(*args))
+    raw = Warehouse(spark, f"{root}/wh").read("raw", "ticket_flights")
     assert raw.exceptAll(legs).count() == 0 and legs.exceptAll(raw).count() == 0
 
 
@@ -53,23 +54,52 @@ def test_rows_with_nulls_are_quarantined_with_their_file(spark):
     legs = legs.withColumn("amount", F.col("amount").cast("decimal(12,2)"))
     root = scratch_path(spark, "stream")
     legs.write.parquet(f"{root}/incoming/x")
-    _wait(*loads.raw_append(spark, f"{root}/incoming/*", TICKET_FLIGHTS, f"{root}/raw", f"{root}/bad", f"{root}/cp"))
-    assert [r.ticket_no for r in spark.read.parquet(f"{root}/raw").collect()] == ["T1"]
-    bad = spark.read.parquet(f"{root}/bad").collect()
+    wh = Warehouse(spark, f"{root}/wh")
+    _wait(loads.raw_append(spark, f"{root}/incoming/*", TICKET_FLIGHTS, wh, f"{root}/cp"))
+    assert [r.ticket_no for r in wh.read("raw", "ticket_flights").collect()] == ["T1"]
+    bad = wh.read("quarantine", "ticket_flights").collect()
     assert [r.ticket_no for r in bad] == ["T2"] and "incoming/x" in bad[0].source_file
 
 
-def test_flight_upserts_keep_one_row_per_flight_across_restarts(spark):
+class _Stopped(Exception):
+    pass
+
+
+def test_flight_upserts_survive_a_crash_between_writing_and_publishing(spark, monkeypatch):
     flights = FileSource(data_dir("odd")).read(spark, "flights", FLIGHTS.schema)
     root = scratch_path(spark, "stream")
-    _split_into(flights, f"{root}/incoming", 3)
-    for _ in range(2):
-        _wait(loads.upsert_stream(spark, f"{root}/incoming/*", FLIGHTS, f"{root}/flights", "flight_id", f"{root}/cp", 500))
-    current = loads.read_upserted(spark, f"{root}/flights", FLIGHTS)
+    wh = Warehouse(spark, f"{root}/wh")
+    args = (spark, f"{root}/incoming/*", FLIGHTS, wh, "flight_id", f"{root}/cp", "current", 2)
+    for part in range(4):
+        flights.where(F.abs(F.xxhash64("flight_id")) % 4 == part).write.parquet(f"{root}/incoming/part{part}")
+        if part == 2:
+            with monkeypatch.context() as m:
+                m.setattr(wh, "_publish", lambda *a: (_ for _ in ()).throw(_Stopped("stopped before publishing")))
+                query = loads.upsert_stream(*args)
+                try:
+                    query.awaitTermination()
+                except Exception:
+                    pass
+                assert query.exception() is not None
+        _wait(loads.upsert_stream(*args))
+    current = loads.read_upserted(wh, FLIGHTS, "flight_id")
     assert current.count() == flights.select("flight_id").distinct().count()
     assert current.exceptAll(flights.distinct()).count() == 0
 
 
+def test_streamed_fact_ids_are_unique_with_many_partitions_and_replays(spark):
+    root = scratch_path(spark, "stream")
+    wh = Warehouse(spark, f"{root}/wh")
+    rows = lambda n: spark.range(0, 700, 1, 700).select(F.lit(0).cast("bigint").alias("fact_id"), (F.col("id") + n).alias("leg"))
+    fact_rows = lambda batch: rows(0)
+    for part in range(2):
+        spark.createDataFrame([("T", part, "Economy", None)], TICKET_FLIGHTS.ddl).write.parquet(f"{root}/incoming/p{part}")
+        _wait(loads.fact_append_stream(spark, f"{root}/incoming/*", TICKET_FLIGHTS, fact_rows, wh, f"{root}/cp"))
+    wh.append({("mart", "fct_boardings"): rows(0)}, f"{root}/cp", 1)  # a replayed batch
+    fact = wh.read("mart", "fct_boardings")
+    assert fact.count() == fact.select("fact_id").distinct().count() == 1400
+
+
 def test_staged_ticket_stream_quarantines_bad_json(spark):
     # Made-up tickets for the test; the second carries broken contact JSON.
     tickets = spark.createDataFrame(
@@ -78,10 +108,11 @@ def test_staged_ticket_stream_quarantines_bad_json(spark):
     )
     root = scratch_path(spark, "stream")
     tickets.write.parquet(f"{root}/incoming/x")
-    _wait(*loads.stage_tickets_stream(spark, f"{root}/incoming/*", TICKETS, f"{root}/stg", f"{root}/bad", f"{root}/cp"))
-    staged = {r.ticket_no: r for r in spark.read.parquet(f"{root}/stg").collect()}
+    wh = Warehouse(spark, f"{root}/wh")
+    _wait(loads.stage_tickets_stream(spark, f"{root}/incoming/*", TICKETS, wh, f"{root}/cp"))
+    staged = {r.ticket_no: r for r in wh.read("staging", "tickets").collect()}
     assert set(staged) == {"1", "3"} and staged["1"].passenger_name == "ANN" and staged["3"].contact_data is None
-    assert [r.ticket_no for r in spark.read.parquet(f"{root}/bad").collect()] == ["2"]
+    assert [r.ticket_no for r in wh.read("quarantine", "tickets").collect()] == ["2"]
 
 
 def test_streamed_daily_revenue_counts_each_leg_once(spark):
