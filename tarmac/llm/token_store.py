@@ -9,8 +9,11 @@ writer commits it, so lost tasks run again and leave no half-written files.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,8 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 500
+CACHED_WORDS = 700_000
+_SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-į]+)([!-&(-/:;=-@\[-`{-~]*)")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -49,25 +52,31 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return (value & np.uint64((1 << bits) - 1)).astype("<u4")
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer: str, by_word: bool) -> Callable[[list[bytes]], Iterator[bytes]]:
-    """A function from texts to their ids as little-endian 32-bit integers."""
+    """A function from texts to their ids as little-endian 32-bit integers.
+
+    It is kept for the next tasks of the same Python worker, with the words it knows."""
     model = Tokenizer.from_str(tokenizer)
-    as_bytes = lambda ids: np.array(ids, "<u4").tobytes()
+    as_bytes = lambda ids: array("I", ids).tobytes()
     plain = lambda texts: [as_bytes(e.ids) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
     if not by_word:
         return lambda texts: plain([t.decode() for t in texts])
-    special = {t.content: i for i, t in model.get_added_tokens_decoder().items() if t.special}
-    mark, mark_id = next(iter(special.items()), (None, None))
     known: dict[bytes, bytes] = {}
-
-    def learn(words: list[str]) -> Iterator[bytes]:
-        # One call for many words, with a special token between them, costs half of a call a word.
-        calls = [words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL)]
-        for e in model.encode_batch_fast([mark.join(c) for c in calls], add_special_tokens=False):
-            ids = np.array(e.ids, "<u4")
-            ends = [*np.flatnonzero(ids == mark_id).tolist(), len(ids)]
-            for a, b in zip([-1, *ends], ends):
-                yield ids[a + 1 : b].tobytes()
+    bpe = model.model
+    marks: dict[str, bytes] = {"": b""}
+    spelled = {ord(c): model.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x130)) if c.isalpha()}
+
+    def learn(word: bytes) -> bytes:
+        text = word.decode()
+        if not (simple := _SIMPLE_WORD.fullmatch(text)):
+            return plain([text])[0]
+        # Letters, then punctuation: two pieces that the tokenizer's model encodes as they are, at a quarter of the cost.
+        letters, rest = simple.groups()
+        if rest not in marks:
+            marks[rest] = plain([rest])[0]
+        letters = letters.lower()
+        return as_bytes([t.id for t in bpe.tokenize(letters if letters.isascii() else letters.translate(spelled))]) + marks[rest]
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
         split = [t.split() for t in texts]
@@ -75,10 +84,7 @@ def _encoder(tokenizer: str, by_word: bool) -> Callable[[list[bytes]], Iterator[
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
             new = list({w for words in split for w in words})
-        odd = [w for w in new if mark is None or mark.encode() in w]
-        known.update(zip(odd, plain([w.decode() for w in odd])))
-        usual = [w for w in new if w not in known]
-        known.update(zip(usual, learn([w.decode() for w in usual])))
+        known.update(zip(new, map(learn, new)))
         for words in split:
             yield b"".join(map(known.__getitem__, words))
 
@@ -93,8 +99,8 @@ def write_tokens(
     ``tokenizer`` is the text of a ``tokenizers`` JSON file; it is sent to the
     tasks, so only the caller needs the file.  ``end_id`` is appended to every
     document; a null or empty text has only that id.  Set ``by_word`` for a
-    tokenizer that drops white space: its words don't influence each other, so
-    each distinct word is encoded once.  Repeated rows are written each time, next to
+    tokenizer that ignores case, drops white space and cuts words where letters
+    end: its words don't influence each other, so each is encoded once.  Repeated rows are written each time, next to
     each other; a null id comes first.  Other columns are not read.
     """
     bits = max(Tokenizer.from_str(tokenizer).get_vocab_size(with_added_tokens=True) - 1, end_id, 1).bit_length()
