@@ -8,6 +8,7 @@ from tarmac.operators.checks import (
     repeated_rows,
     unique_key_check,
 )
+from tarmac.operators.components import connected_components
 from tarmac.operators.keys import (
     audit_stamp,
     insert_if_absent,
@@ -23,6 +24,7 @@ __all__ = [
     "repeated_rows",
     "unique_key_check",
     "DuplicateKeyError",
+    "connected_components",
     "audit_stamp",
     "insert_if_absent",
     "surrogate_keys",

@@ -19,6 +19,7 @@ from tarmac.session import configure, scratch_path
 from tarmac.sources.raw import RAW, raw_full_refresh, raw_ingest_all as _raw_ingest_all, raw_prepare
 from tarmac.sources.scan import FileSource
 from tarmac.sources.schemas import SOURCE_TABLES
+from tarmac.sources.tables import conform, replace_table
 from tarmac.sources.warehouse import Warehouse
 
 def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -88,6 +89,8 @@ repeated_rows_report = report_job(reports.repeated_rows_report)
 fact_fanout_audit = report_job(reports.fact_fanout_audit)
 route_monthly_load_factor = report_job(reports.route_monthly_load_factor)
 passenger_travel_summary = report_job(reports.passenger_travel_summary)
+journey_market_revenue = report_job(reports.journey_market_revenue)
+passenger_identity_groups = report_job(reports.passenger_identity_groups)
 
 
 def required_column_nulls_staged(spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
@@ -222,6 +225,16 @@ def staging_build(spark: SparkSession, source_dir: str, load_ts: dt.datetime | N
 # -- mart -------------------------------------------------------------------------------------
 
 
+def dim_date_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the days that an earlier calendar, the table ``calendar_days``, lacks; the published calendar dimension."""
+    configure(spark)
+    wh = new_warehouse(spark)
+    earlier = spark.read.parquet(f"{source_dir}/calendar_days.parquet")
+    replace_table(conform(earlier, mart.calendar(spark).schema), wh, mart.MART, "dim_date")
+    mart.dim_date_load(spark, wh)
+    return wh.read(mart.MART, "dim_date")
+
+
 def _dimension_job(spark, source_dir, table, name, load_ts, wh=None, latest_ticket_wins=False) -> DataFrame:
     configure(spark)
     wh = wh or new_warehouse(spark)

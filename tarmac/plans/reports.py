@@ -36,9 +36,10 @@ from tarmac.functions import (
     upper_trim,
 )
 from tarmac.operators.checks import key_violations, null_counts, repeated_rows
+from tarmac.operators.components import connected_components
 from tarmac.operators.keys import surrogate_keys
 from tarmac.plans.mart import calendar, leg_rows
-from tarmac.session import shared_dir
+from tarmac.session import shared_dir, stored
 from tarmac.sources.schemas import SOURCE_TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -688,6 +689,61 @@ FROM n WHERE to_flight_id IS NOT NULL
 """
 
 
+def journey_market_revenue(t: Tables, longest_wait_minutes: int = 24 * 60) -> DataFrame:
+    """Journeys and revenue by true origin and destination, connecting flights counted as one journey.
+
+    A flight continues the journey of the ticket's flight before it if it leaves
+    from where that one arrives, at most ``longest_wait_minutes`` after it."""
+    # One row per flight, written out first, so that a hot flight can be split in the join.
+    flights = stored(
+        distinct_flights(t).select("flight_id", "scheduled_departure", "scheduled_arrival", "departure_airport", "arrival_airport"),
+        "flights",
+    )
+    legs = (
+        t["ticket_flights"]
+        .select("ticket_no", "flight_id", "amount")
+        .join(flights, "flight_id", "inner")
+        .repartition("ticket_no")
+        .groupBy("ticket_no", *flights.columns)
+        .agg(_revenue().alias("amount"))
+    )
+    w = Window.partitionBy("ticket_no").orderBy("scheduled_departure", "flight_id")
+    wait = minutes_between(F.lag("scheduled_arrival").over(w), F.col("scheduled_departure"))
+    continues = (F.lag("arrival_airport").over(w) == F.col("departure_airport")) & wait.between(0, longest_wait_minutes)
+    place = F.struct("scheduled_departure", "flight_id")
+    journeys = (
+        legs.withColumn("starts", F.when(continues, 0).otherwise(1))
+        .withColumn("journey", F.sum("starts").over(w))
+        .groupBy("ticket_no", "journey")
+        .agg(
+            F.min_by("departure_airport", place).alias("origin"),
+            F.max_by("arrival_airport", place).alias("destination"),
+            F.count(F.lit(1)).alias("flights"),
+            _revenue().alias("amount"),
+        )
+    )
+    return journeys.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("journeys"), F.count_if(F.col("flights") > 1).alias("connecting"), _revenue().alias("revenue")
+    )
+
+
+JOURNEY_MARKET_REVENUE_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, scheduled_departure, scheduled_arrival, departure_airport, arrival_airport FROM flights),
+l AS (SELECT tf.ticket_no, f.flight_id, any_value(scheduled_departure) AS dep, any_value(scheduled_arrival) AS arr,
+        any_value(departure_airport) AS from_airport, any_value(arrival_airport) AS to_airport, sum(amount) AS amount
+      FROM ticket_flights tf JOIN f ON tf.flight_id = f.flight_id GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN lag(to_airport) OVER w = from_airport
+        AND dep BETWEEN lag(arr) OVER w AND lag(arr) OVER w + INTERVAL 24 HOUR THEN 0 ELSE 1 END AS starts
+      FROM l WINDOW w AS (PARTITION BY ticket_no ORDER BY dep, flight_id)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY ticket_no ORDER BY dep, flight_id) AS journey FROM s),
+j AS (SELECT first(from_airport ORDER BY dep, flight_id) AS origin, last(to_airport ORDER BY dep, flight_id) AS destination,
+        count(*) AS flights, sum(amount) AS amount FROM n GROUP BY ticket_no, journey)
+SELECT origin, destination, count(*) AS journeys, count(*) FILTER (flights > 1) AS connecting,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue
+FROM j GROUP BY 1, 2
+"""
+
+
 def booking_lead_time(t: Tables) -> DataFrame:
     """Days between each booking and the first scheduled departure of its legs."""
     first_per_ticket = (
@@ -765,6 +821,34 @@ def passenger_contacts(t: Tables) -> DataFrame:
     )
 
 
+def passenger_identity_groups(t: Tables) -> DataFrame:
+    """Tickets grouped by person: linked by document number, or by name with the same email or phone.
+
+    Links chain.  ``person`` is the smallest ticket number among a person's
+    tickets, ``tickets`` their number.  Missing and empty values link nothing."""
+    contact = F.parse_json("contact_data")
+    name = upper_trim("passenger_name")
+    marks = [
+        F.struct(F.lit(kind).alias("kind"), value.alias("value"), with_name.alias("name"))
+        for kind, value, with_name in (
+            ("document", F.col("passenger_id"), F.lit("-")),
+            ("email", json_text(contact, "email"), name),
+            ("phone", json_text(contact, "phone"), name),
+        )
+    ]
+    marked = t["tickets"].select("ticket_no", F.explode(F.array(*marks)).alias("mark")).select("ticket_no", "mark.*")
+    marked = stored(marked.where("value <> '' and name <> ''"), "marks")
+    # Every ticket is linked to the first one with its mark, so a mark on many tickets gives no more links than tickets.
+    mark = ["kind", "value", "name"]
+    firsts = marked.groupBy(*mark).agg(F.min("ticket_no").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = marked.join(stored(firsts.drop("n"), "firsts"), mark).select(F.col("ticket_no").alias("a"), F.col("first").alias("b"))
+    people = connected_components(links)
+    named = t["tickets"].join(people, F.col("ticket_no") == F.col("node"), "left")
+    named = stored(named.select("ticket_no", F.coalesce("component", "ticket_no").alias("person")), "people")
+    sizes = stored(named.groupBy("person").agg(F.count(F.lit(1)).alias("tickets")), "sizes")
+    return named.join(sizes, "person").select("ticket_no", "person", "tickets")
+
+
 def tickets_unknown_booking(t: Tables) -> DataFrame:
     """Tickets whose booking reference matches no booking."""
     return t["tickets"].select("ticket_no", "book_ref").join(

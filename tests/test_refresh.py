@@ -222,3 +222,16 @@ def test_lookup_misses_are_counted(spark):
     fact = spark.createDataFrame([(20200101, "1", 1, 1, 1, 1), (20200101, None, None, 1, 1, 1), (20300101, "2", 1, None, None, 1)], columns)
     calendar = spark.createDataFrame([(20200101,)], "date_sk int")
     assert tuple(lookup_misses(fact, calendar).first()) == (3, 1, 1, 1, 1, 0, 1)
+
+
+def test_calendar_load_adds_missing_days_and_keeps_the_rest(spark):
+    folder = data_dir("sf0.001")
+    before = {r.date_sk: tuple(r) for r in spark.read.parquet(f"{folder}/calendar_days.parquet").collect()}
+    after = jobs.dim_date_load(spark, folder).collect()
+    rows = {r.date_sk: tuple(r) for r in after}
+    days = {int(f"{dt.date(2016, 1, 1) + dt.timedelta(d):%Y%m%d}"): dt.date(2016, 1, 1) + dt.timedelta(d) for d in range(1826)}
+    assert len(rows) == len(after) and rows.keys() == before.keys() | days.keys()
+    assert all(rows[k] == v for k, v in before.items())
+    for key in days.keys() - before.keys():
+        d = days[key]
+        assert rows[key] == (key, d, d.year, d.month, d.day, d.isoweekday(), f"{d:%A}".ljust(9), f"{d:%B}".ljust(9), d.isoweekday() > 5)

@@ -47,6 +47,7 @@ CHECKED = {
     "fact_fanout_audit": reports.FACT_FANOUT_AUDIT_SQL,
     "route_monthly_load_factor": reports.ROUTE_MONTHLY_LOAD_FACTOR_SQL,
     "passenger_travel_summary": reports.PASSENGER_TRAVEL_SUMMARY_SQL,
+    "journey_market_revenue": reports.JOURNEY_MARKET_REVENUE_SQL,
 }
 
 
@@ -98,6 +99,47 @@ def test_passenger_contacts_match_python_json(scale):
     assert got == expected
 
 
+def test_passenger_identity_groups_match_union_find(scale):
+    _, tables, con = scale
+    contacts = {r.ticket_no: (r.email, r.phone) for r in reports.passenger_contacts(tables).collect()}
+    leader = {}
+
+    def find(x):
+        while leader.setdefault(x, x) != x:
+            x = leader[x]
+        return x
+
+    tickets = con.sql("SELECT ticket_no, passenger_id, upper(trim(passenger_name)) FROM tickets").fetchall()
+    for ticket, document, name in tickets:
+        email, phone = contacts[ticket]
+        marks = [("document", document)] if document else []
+        marks += [(kind, name, value) for kind, value in (("email", email), ("phone", phone)) if name and value]
+        for mark in marks:
+            leader[find(mark)] = find(ticket)
+    people = defaultdict(list)
+    for ticket, _, _ in tickets:
+        people[find(ticket)].append(ticket)
+    expected = {ticket: (min(group), len(group)) for group in people.values() for ticket in group}
+    assert {r.ticket_no: (r.person, r.tickets) for r in reports.passenger_identity_groups(tables).collect()} == expected
+
+
+def test_identity_links_chain_and_ignore_missing_values(spark):
+    # Made-up passengers: 1-2 share a document, 2-3 name and phone, 3-4 name and email; 5-7 share only missing or empty values.
+    rows = [
+        ("1", "d1", "Ann", "{}"),
+        ("2", "d1", " ann l ", '{"phone": "7"}'),
+        ("3", None, "ANN L", '{"phone": "7", "email": "a@x"}'),
+        ("4", "d4", "Ann L", '{"email": "a@x"}'),
+        ("5", None, "Bob", '{"email": ""}'),
+        ("6", "", "Bob", '{"email": "", "phone": null}'),
+        ("7", "", "Ann", None),
+    ]
+    tickets = spark.createDataFrame(rows, "ticket_no string, passenger_id string, passenger_name string, contact_data string")
+    got = {r.ticket_no: (r.person, r.tickets) for r in reports.passenger_identity_groups({"tickets": tickets}).collect()}
+    assert got == {**{n: ("1", 4) for n in "1234"}, **{n: (n, 1) for n in "567"}}
+    assert reports.passenger_identity_groups({"tickets": tickets.limit(0)}).count() == 0
+
+
 def test_ticket_itineraries_match_brute_force(scale):
     _, tables, con = scale
     legs = con.sql(
