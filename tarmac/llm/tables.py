@@ -1,23 +1,10 @@
-"""Tables that the corpus operators read, and intermediate tables they write."""
+"""Tables that the corpus operators read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.session import scratch_path
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once under the shared folder and return the table that was written.
-
-    What follows reads the files, so a lost executor costs no more than a reread,
-    and a table used twice is computed once.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
