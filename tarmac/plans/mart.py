@@ -21,7 +21,7 @@ from tarmac.functions import (
 )
 from tarmac.operators import insert_if_absent, lookup_key, upsert_scd1
 from tarmac.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
-from tarmac.sources.tables import truncate_reload
+from tarmac.sources.tables import conform, truncate_reload
 from tarmac.sources.warehouse import Warehouse
 
 MART = "mart"
@@ -451,11 +451,12 @@ def last_fact_id(wh: Warehouse) -> int:
     return 0 if previous is None else previous.agg(F.max("fact_id")).first()[0] or 0
 
 
-def fact_frame(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
-    """The fact rows for this run, from published staging and dimensions."""
+def fact_frame(wh: Warehouse, load_ts: dt.datetime, months: list[int] | None = None) -> DataFrame:
+    """The fact rows for this run, from published staging and dimensions; only those of ``months``, if given."""
+    flights = wh.read("staging", "flights")
     return fct_boardings(
         wh.read("staging", "ticket_flights"),
-        wh.read("staging", "flights"),
+        flights if months is None else flights.where(month_key("scheduled_departure").isin(months)),
         wh.read("staging", "tickets"),
         wh.read("staging", "boarding_passes"),
         wh.read(MART, "dim_passenger"),
@@ -480,6 +481,13 @@ def fact_load(wh: Warehouse, load_ts: dt.datetime) -> int:
     return staged.rows
 
 
+def _by_month(fact: DataFrame, last_id: int) -> DataFrame:
+    """Fact rows dealt to tasks by ``month`` and numbered there, above ``last_id``."""
+    ids = F.lit(last_id + 1).cast("bigint") + F.monotonically_increasing_id()
+    dealt = fact.withColumn("month", month_key("scheduled_departure")).repartition("month", F.pmod(F.xxhash64("ticket_no"), F.lit(FILES_PER_MONTH)))
+    return dealt.withColumn("fact_id", ids)
+
+
 def fact_monthly_load(wh: Warehouse, load_ts: dt.datetime, name: str = "fct_boardings_monthly") -> DataFrame:
     """Write the fact partitioned by ``month`` (yyyymm of the UTC scheduled departure).
 
@@ -489,10 +497,7 @@ def fact_monthly_load(wh: Warehouse, load_ts: dt.datetime, name: str = "fct_boar
     every partition at once; months absent from this load disappear.
     Returns ``(month, rows)`` read back from the published version.
     """
-    fact = fact_frame(wh, load_ts).withColumn("month", month_key("scheduled_departure"))
-    ids = F.lit(last_fact_id(wh) + 1).cast("bigint") + F.monotonically_increasing_id()
-    laid_out = fact.repartition("month", F.pmod(F.xxhash64("ticket_no"), F.lit(FILES_PER_MONTH))).withColumn("fact_id", ids)
-    staged = wh.stage(laid_out, MART, name, partition_by=("month",))
+    staged = wh.stage(_by_month(fact_frame(wh, load_ts), last_fact_id(wh)), MART, name, partition_by=("month",))
     wh.publish(staged)
     return (
         wh.read(MART, name)
@@ -501,6 +506,45 @@ def fact_monthly_load(wh: Warehouse, load_ts: dt.datetime, name: str = "fct_boar
     )
 
 
+def _month_digests(fact: DataFrame, suffix: str) -> DataFrame:
+    """Rows of each month, and a digest of them that doesn't depend on their order, ids or load time."""
+    columns = [c for c in fact.columns if c not in ("fact_id", "load_timestamp")]
+    missing = F.array(*(F.col(c).isNull() for c in columns))  # hashes skip nulls
+    digest = [F.sum(F.xxhash64(F.lit(i), missing, *columns).cast("decimal(38,0)")) for i in range(2)]
+    return fact.groupBy(month_key("scheduled_departure").alias("month")).agg(
+        F.count(F.lit(1)).alias(f"rows_{suffix}"), F.struct(*digest).alias(f"digest_{suffix}")
+    )
+
+
+def fact_month_refresh(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
+    """Bring ``mart.fct_boardings`` up to date, writing only the months whose rows changed.
+
+    All changed months are published together; the stored rows of the others
+    stay, ids and load time included.  A fact that isn't stored by month yet is
+    written in full.  Returns ``(month, rows_before, rows_after, rewritten)``.
+    """
+    schema = StructType.fromDDL(FACT_DDL)
+    stored_by_month = (wh.entry(MART, "fct_boardings") or {}).get("parts") is not None
+    before = wh.read_or_none(MART, "fct_boardings")
+    before = wh.spark.createDataFrame([], schema) if before is None else before
+    after = conform(fact_frame(wh, load_ts), schema)
+    same = F.col("digest_before").eqNullSafe(F.col("digest_after"))
+    # One row per month, however large the fact is.
+    months = (
+        _month_digests(before, "before")
+        .join(_month_digests(after, "after"), "month", "full")
+        .select("month", F.coalesce("rows_before", F.lit(0)), F.coalesce("rows_after", F.lit(0)), (~same).alias("rewritten"))
+        .collect()
+    )
+    changed = [r.month for r in months if r.rewritten] if stored_by_month else None
+    if changed or changed is None:
+        last_id = last_fact_id(wh)
+        rows = _by_month(conform(fact_frame(wh, load_ts, changed), schema), last_id)
+        top = F.coalesce(F.max("fact_id"), F.lit(last_id)).alias("max:fact_id")
+        wh.replace_parts(rows, MART, "fct_boardings", "month", changed, sum(r[2] for r in months), [top])
+    return wh.spark.createDataFrame(months, "month int, rows_before bigint, rows_after bigint, rewritten boolean")
+
+
 def lookup_misses(fact: DataFrame, dim_date_df: DataFrame) -> DataFrame:
     """One row counting fact rows with no pass, failed lookups, or a date outside the calendar."""
     # A calendar holds one row per day of its range: bounded by its parameters, not by the data.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.checks import unique_key_check
 
-from tarmac.plans.mart import MART, dim_date_load, dimensions_load, fact_load
+from tarmac.plans.mart import MART, dim_date_load, dimensions_load, fact_load, fact_month_refresh
 from tarmac.plans.staging import STAGING, STAGING_MODELS, staging_build
 from tarmac.session import configure
 from tarmac.sources.raw import RAW, raw_ingest_all
@@ -52,6 +52,17 @@ def warehouse_refresh(
     return table_counts(spark, wh)
 
 
+def fact_refresh(spark: SparkSession, source, wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
+    """Load raw, staging and dimensions, then only those months of the fact whose rows changed.
+
+    Returns ``(month, rows_before, rows_after, rewritten)``."""
+    configure(spark)
+    raw_ingest_all(spark, source, wh, tables=list(STAGING_MODELS))
+    staging_build(spark, wh, load_ts)
+    dimensions_load(spark, wh, load_ts)
+    return fact_month_refresh(wh, load_ts)
+
+
 def table_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Row counts of the published tables, as recorded when each was written."""
     rows = []

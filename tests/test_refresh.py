@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import jobs, mart
 from tarmac.plans.jobs import new_warehouse
 from tarmac.plans.mart import fact_load, last_fact_id, lookup_misses
-from tarmac.plans.refresh import mart_constraint_check, table_counts, warehouse_refresh
+from tarmac.plans.refresh import fact_refresh, mart_constraint_check, table_counts, warehouse_refresh
 from tarmac.session import scratch_path
 from tarmac.sources.scan import FileSource, SourceError
 from tarmac.sources.schemas import SOURCE_TABLES
@@ -235,3 +236,37 @@ def test_calendar_load_adds_missing_days_and_keeps_the_rest(spark):
     for key in days.keys() - before.keys():
         d = days[key]
         assert rows[key] == (key, d, d.year, d.month, d.day, d.isoweekday(), f"{d:%A}".ljust(9), f"{d:%B}".ljust(9), d.isoweekday() > 5)
+
+
+class _WithoutFlight:
+    """A source that lacks one flight."""
+
+    def __init__(self, inner: FileSource, flight_id: int):
+        self.inner, self.flight_id = inner, flight_id
+
+    def read(self, spark, table, schema=None):
+        rows = self.inner.read(spark, table, schema)
+        return rows.where(F.col("flight_id") != self.flight_id) if table == "flights" else rows
+
+
+def test_month_refresh_rewrites_changed_months_only(spark):
+    source = FileSource(data_dir("sf0.001"))
+    legs = source.read(spark, "ticket_flights").select("flight_id")
+    flight = source.read(spark, "flights").join(legs, "flight_id").where("flight_id <> 7000").orderBy("flight_id").first()
+    month = flight.scheduled_departure.year * 100 + flight.scheduled_departure.month
+    wh = new_warehouse(spark)
+    fact_refresh(spark, _WithoutFlight(source, flight.flight_id), wh, T1)
+    first = [tuple(r) for r in wh.read("mart", "fct_boardings").collect()]
+    months = fact_refresh(spark, source, wh, T2).collect()
+    assert [r.month for r in months if r.rewritten] == [month]
+    wh.remove_superseded()
+    second = wh.read("mart", "fct_boardings").collect()
+    assert len(second) == sum(r.rows_after for r in months) == wh.rows("mart", "fct_boardings")
+    in_month = lambda r: r[14].year * 100 + r[14].month == month
+    kept = [tuple(r) for r in second if not in_month(r)]
+    assert Counter(kept) == Counter(r for r in first if not in_month(r))
+    assert min(r.fact_id for r in second if in_month(r)) > max(r[0] for r in first)
+    full = new_warehouse(spark)
+    warehouse_refresh(spark, source, full, T2)
+    assert _without_id_and_stamp(tuple(r) for r in second) == _without_id_and_stamp(tuple(r) for r in full.read("mart", "fct_boardings").collect())
+    assert not any(r.rewritten for r in fact_refresh(spark, source, wh, T2).collect())
