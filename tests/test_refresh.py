@@ -8,10 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import jobs, mart
+from tarmac.plans import jobs, mart, reports
 from tarmac.plans.jobs import new_warehouse
 from tarmac.plans.mart import fact_load, last_fact_id, lookup_misses
-from tarmac.plans.refresh import fact_refresh, mart_constraint_check, table_counts, warehouse_refresh
+from tarmac.plans.refresh import MART_KEYS, fact_refresh, mart_constraint_check, table_counts, warehouse_refresh
 from tarmac.session import scratch_path
 from tarmac.sources.scan import FileSource, SourceError
 from tarmac.sources.schemas import SOURCE_TABLES
@@ -270,3 +270,31 @@ def test_month_refresh_rewrites_changed_months_only(spark):
     warehouse_refresh(spark, source, full, T2)
     assert _without_id_and_stamp(tuple(r) for r in second) == _without_id_and_stamp(tuple(r) for r in full.read("mart", "fct_boardings").collect())
     assert not any(r.rewritten for r in fact_refresh(spark, source, wh, T2).collect())
+
+
+def test_mart_constraint_check_reports_broken_keys(spark):
+    # Made-up keys: in every key column 1 is there twice, and one value is missing.
+    wh = new_warehouse(spark)
+    for table in {t for t, _, _ in MART_KEYS}:
+        columns = [c for t, c, _ in MART_KEYS if t == table]
+        wh.replace(spark.createDataFrame([(v,) * len(columns) for v in (1, 1, 2, None)], ", ".join(f"{c} int" for c in columns)), "mart", table)
+    found = {(r.table_name, r.column_name, r.value) for r in mart_constraint_check(wh).collect()}
+    repeated = {(t, c, "1") for t, c, _ in MART_KEYS}
+    assert found == repeated | {(t, c, None) for t, c, primary in MART_KEYS if primary}
+
+
+def test_missing_required_values_are_reported(spark):
+    tables = jobs.read_sources(spark, data_dir("sf0.001"))
+    tables["seats"] = tables["seats"].withColumn("seat_no", F.when(F.col("seat_no") != "1A", F.col("seat_no")))
+    missing = tables["seats"].where("seat_no is null").count()
+    found = [tuple(r) for r in reports.raw_not_null_violations(tables).collect()]
+    assert missing > 0 and found == [("seats", "seat_no", missing)]
+
+
+def test_latest_ticket_gives_a_passengers_values(spark):
+    # Made-up tickets of one passenger, the later one first.
+    rows = [("2", "p", "NEW", '{"email": "n@x"}'), ("1", "p", "OLD", '{"email": "o@x", "phone": "5"}')]
+    tickets = spark.createDataFrame(rows, "ticket_no string, passenger_id string, passenger_name string, contact_data string")
+    tickets = tickets.withColumn("contact_data", F.parse_json("contact_data"))
+    found = mart.dim_passenger(None, tickets, T1, latest_ticket_wins=True).select("passenger_id", "passenger_name", "email", "phone").collect()
+    assert [tuple(r) for r in found] == [("p", "NEW", "n@x", None)]
