@@ -1,8 +1,8 @@
 """Find test items, verbatim or edited, inside training documents.
 
-Rare runs of words of the test items serve as seeds.  A stretch of a document
-around a seed is aligned with the seed's item by Smith-Waterman, word by word,
-so copies with changed, added or missing words are still found.
+All short runs of words of the test items serve as seeds.  A stretch of a
+document around a seed is aligned with the seed's items by Smith-Waterman, word
+by word, so copies with changed, added or missing words are still found.
 """
 
 from __future__ import annotations
@@ -14,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
-from pyspark.sql.window import Window
 
 from tarmac.llm.hash_filter import HashFilter
 from tarmac.llm.words import ngrams, word_blocks
 from tarmac.session import stored
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-LEAST_SEEDS = 8
 
 
 def find_leaks(
@@ -35,9 +33,9 @@ def find_leaks(
     ``n_words``, where in the document it is; ``text_key``, a hash of the
     document's text that tells apart documents with one id.
 
-    Every item keeps the rarer half of its seeds, at least eight, by how many
-    documents of the corpus contain them; so an item that leaked into most of
-    the corpus keeps seeds too.  Words are split at white space, A-Z lower-cased.
+    One run of ``seed_words`` words in common with an item is enough for an
+    alignment, however common the run is: an edit may have left no other.  Words
+    are split at white space, A-Z lower-cased.
     Null or empty texts hold nothing; an item of fewer than ``seed_words``
     words is never found.  Of repeated rows, one result remains.  Other columns
     are not read.
@@ -45,7 +43,7 @@ def find_leaks(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     tests = stored(_item_words(items.select(F.col(item_col).alias("item_id"), F.col("text")), seed_words), "items")
     reach = tests.agg(F.max(F.size("item_words"))).first()[0] or 0
-    seeds = stored(_rare_seeds(rows, tests, seed_words), "seeds")
+    seeds = stored(tests.select("item_id", F.explode("seeds").alias("seed")).distinct(), "seeds")
 
     passages = _passages(rows, HashFilter(seeds, "seed"), seed_words, reach + reach // 4)
     candidates = (
@@ -87,28 +85,6 @@ def _item_words(items: DataFrame, size: int) -> DataFrame:
     return items.mapInArrow(run, schema)
 
 
-def _rare_seeds(rows: DataFrame, tests: DataFrame, size: int) -> DataFrame:
-    """The rarer half of each item's seeds, by the number of documents that contain them."""
-    seeds = tests.select("item_id", F.explode("seeds").alias("seed")).distinct()
-    wanted = HashFilter(seeds, "seed")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in word_blocks(batch.column("text")):
-                runs = ngrams(words.hashes(), size)
-                hits = wanted(runs)
-                text = np.searchsorted(words.first, hits, "right") - 1
-                inside = hits + size <= words.first[text + 1]
-                pairs = np.unique(np.stack([runs[hits[inside]], text[inside].astype(np.uint64)], 1), axis=0)
-                found, docs = np.unique(pairs[:, 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(docs)], ["seed", "docs"])
-
-    docs = rows.select("text").mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs"))
-    item = Window.partitionBy("item_id")
-    ranked = seeds.join(docs, "seed").select("item_id", "seed", F.row_number().over(item.orderBy("docs", "seed")).alias("rank"), F.count("*").over(item).alias("n"))
-    return ranked.where((F.col("rank") <= LEAST_SEEDS) | (F.col("rank") * 2 <= F.col("n") + 1)).select("item_id", "seed")
-
-
 def _passages(rows: DataFrame, wanted: HashFilter, size: int, reach: int) -> DataFrame:
     """Stretches of documents within ``reach`` words of a seed, with the seeds in them."""
     longs = ArrayType(LongType())
@@ -170,8 +146,12 @@ def _aligned(candidates: DataFrame, least_score: float) -> DataFrame:
             found = []
             for i in range(batch.num_rows):
                 item, words = (np.asarray(batch.column(c)[i].values) for c in ("item_words", "words"))
+                least = least_score * MATCH * len(item)
+                # No alignment matches more words of the item than the stretch has.
+                if MATCH * np.isin(item, words).sum() < least:
+                    continue
                 score, start, stop = align(item, words)
-                if score >= least_score * MATCH * len(item):
+                if score >= least:
                     found.append((i, score / (MATCH * len(item)), batch.column("start_word")[i].as_py() + start, stop - start))
             at, *columns = zip(*found) if found else [()] * 4
             rest = [batch.column(c).take(pa.array(at, pa.int64())) for c in keep]

@@ -123,6 +123,20 @@ def test_leaks_are_found_verbatim_and_edited(spark, odd):
     assert drop_leaks(frame, tests).count() == frame.count() - 42
 
 
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    r, items, docs = random.Random(11), _texts(12, 40, 24), []
+    for i, item in enumerate(items):
+        words = item.split()
+        for at in r.sample(range(24), 6):
+            words[at] = f"edit{r.randrange(10**6)}"
+        if any(not any(w.startswith("edit") for w in words[k : k + 3]) for k in range(22)):
+            docs += [(2 * i, item), (2 * i + 1, "head " + " ".join(words) + " tail")]
+    assert len(docs) > 70
+    tests = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(x.doc_id, x.item_id) for x in find_leaks(_frame(spark, docs), tests).collect()}
+    assert found == {(i, i // 2) for i, _ in docs}
+
+
 # -- toxicity ---------------------------------------------------------------------------------
 
 
