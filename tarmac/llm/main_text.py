@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,40 +22,74 @@ from pyspark.sql.types import StringType, StructField, StructType
 HIDDEN = frozenset("script style noscript template svg math head title iframe object canvas audio video select textarea button".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-SIDE_TAGS = frozenset("nav footer aside form menu dialog fieldset".split())
+SIDE_TAGS = frozenset("nav footer aside menu dialog".split())
+FORM_TAGS = frozenset(["form", "fieldset"])
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead "
     "cookie cookies consent notice alert popup modal comment comments reply replies respond discussion share sharing social related recommended "
     "newsletter subscribe subscription signup login search widget pagination pager copyright disclaimer legal "
     "contentinfo complementary".split()
 )
+TALK_NAMES = frozenset("comment comments reply replies respond discussion".split())
 MAIN_TAGS = frozenset(["article", "main"])
 MAIN_NAMES = frozenset("article main content post entry story body articlebody maincontent".split())
 
 # Weights of the classifier, as log-odds for content.
 SIDE, MAIN, LINKED, LONG, SENTENCE, BIAS = -8.0, 4.0, -4.0, 1.0, 0.5, 0.2
 OUTSIDE = -4.0  # a block outside the part that the page marks as its main one
+FEW, MUCH = 60, 900  # characters: beside a wrapper of the page, and of comments that could be one
 NEXT, SIBLING = 0.6, 0.9  # cost of different labels for neighbours, and for blocks of one parent
 _WHITE = re.compile(r"\s+")
 _NAMES = re.compile(r"[a-z]+")
 _CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 
 
+@dataclass
+class _Side:
+    """An element whose tag or names are those of side matter; all text outside any is in one without ``around``."""
+
+    around: _Side | None = None
+    sure: bool = False  # its tag says so, not only a name or a form, which may wrap the whole page
+    talk: bool = False  # comments of readers, often longer than the text they are about
+    own: int = 0  # characters without links, less those in side elements within
+    inside: int = 0  # the same with them
+    cost: float = 0.0  # log-odds for content of what is inside
+
+
+def _weigh(sides: list[_Side]) -> None:
+    """Set the cost of all side elements, given in page order: little if hardly any text of the page is elsewhere."""
+    for side in reversed(sides):
+        side.inside += side.own
+        if side.around:
+            side.around.inside += side.inside
+    beside = {id(None): 0}
+    for side in sides:
+        beside[id(side)] = beside[id(side.around)] + side.own
+        if side.around:
+            others = beside[id(side.around)]
+            inside = min(side.inside, MUCH) if side.talk else side.inside
+            side.cost = min(side.around.cost, SIDE if side.sure else SIDE * min(1.0, 2 * (FEW + others) / (others + inside + 1)) ** 2)
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks of text with the parent, a score of the elements around, and the linked characters."""
+    """Collects blocks of text with the parent, the side element and main part around, and the linked characters."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, float, int]] = []  # tag, score, number of the element
-        self.blocks: list[tuple[str, float, int, int]] = []
+        self.page = _Side()
+        self.sides = [self.page]
+        self.open: list[tuple[str, _Side, bool, int]] = []  # tag, side element, whether in a main part, number of the element
+        self.blocks: list[tuple[str, _Side, bool, int, int]] = []
         self.text: list[str] = []
         self.linked = self.elements = self.hidden = self.links = 0
 
     def _end_block(self) -> None:
         if self.text:
             if text := _WHITE.sub(" ", "".join(self.text)).strip():
-                parent = next((e for e in reversed(self.open) if e[0] not in INLINE and e[0] != "p"), ("", 0.0, 0))
-                self.blocks.append((text, self.open[-1][1] if self.open else 0.0, parent[2], self.linked))
+                parent = next((e[3] for e in reversed(self.open) if e[0] not in INLINE and e[0] != "p"), 0)
+                side, main = self.open[-1][1:3] if self.open else (self.page, False)
+                self.blocks.append((text, side, main, parent, self.linked))
+                side.own += max(0, len(text) - self.linked)
             self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,14 +101,20 @@ class _Blocks(HTMLParser):
             self._end_block()
             if tag in _CLOSES_P and any(e[0] == "p" for e in self.open):
                 self._close("p")
-        score = self.open[-1][1] if self.open else 0.0
+        side, main = self.open[-1][1:3] if self.open else (self.page, False)
         names = {n for k, v in attrs if k in ("class", "id", "role", "itemprop") and v for n in _NAMES.findall(v.lower())}
-        if tag in SIDE_TAGS or (names & SIDE_NAMES and tag not in ("html", "body", "main")) or (tag == "header" and score <= 0):
-            score = SIDE
-        elif score > SIDE and (tag in MAIN_TAGS or names & MAIN_NAMES):
-            score = MAIN
+        named = names & (TALK_NAMES if tag == "article" else SIDE_NAMES) and tag not in ("html", "body", "main")
+        if tag == "main":
+            side, main = self.page, True
+        elif tag in SIDE_TAGS or tag in FORM_TAGS or named or (tag == "header" and not main):
+            talk = side.talk or bool(names & TALK_NAMES)
+            sure = tag in SIDE_TAGS or tag == "header"
+            side, main = _Side(side, sure, talk), bool(names & MAIN_NAMES) and not sure and not talk
+            self.sides.append(side)
+        elif (tag in MAIN_TAGS or names & MAIN_NAMES) and not side.talk and not side.sure:
+            main = True
         self.elements += 1
-        self.open.append((tag, score, self.elements))
+        self.open.append((tag, side, main, self.elements))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -149,9 +190,11 @@ def main_text(html: str | None) -> str:
     parser._end_block()
     blocks = parser.blocks
     odds, edges, latest = [], [], {}
-    marked = any(b[1] == MAIN for b in blocks)
-    for i, (text, score, parent, linked) in enumerate(blocks):
-        score = OUTSIDE if marked and score == 0 else score
+    _weigh(parser.sides)
+    marked = any(main and side.cost + MAIN > 0 for _, side, main, *_ in blocks)
+    for i, (text, side, main, parent, linked) in enumerate(blocks):
+        score = side.cost + MAIN * main
+        score = min(score, OUTSIDE) if marked and not main else score
         odds.append(BIAS + score + LINKED * linked / len(text) + LONG * (len(text) >= 80) + SENTENCE * (text[-1] in ".!?"))
         if i:
             edges.append((i - 1, i, NEXT))
@@ -165,7 +208,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Replace ``html`` by ``text``, the main text of each page, and add ``n_chars``, its characters.
 
     The whole page is read.  Menus, headers, footers, sidebars, notices, adverts,
-    forms, scripts, styles and comments of readers are left out.  White space in
+    forms, scripts, styles and comments of readers are left out; an element that
+    is named like one of them but holds most of the page's text is not.  White space in
     a block becomes one space; blocks follow each other in page order on lines of
     their own.  A null or empty page has an empty text.  Other columns stay,
     except those named ``text`` or ``n_chars``.

@@ -304,3 +304,26 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert main_text(f"<body><div>{article}</div><div class=ads>Buy</div>") == text
     rows = spark.createDataFrame([(1, page, "old"), (2, None, ""), (3, "", ""), (4, "<p", "")], "page_id long, html string, text string")
     assert [(r.page_id, r.text, r.n_chars) for r in extract_main_text(rows).orderBy("page_id").collect()][:3] == [(1, text, len(text)), (2, "", 0), (3, "", 0)]
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<div class="content-sidebar-wrap"><main>{}</main></div>',
+        '<form id="page"><div class="search-page"><div>{}</div></div></form>',
+        '<article class="post category-legal">{}</article>',
+        '<div class="post category-legal">{}</div>',
+        '<div class="share-wrap"><article>{}</article></div>',
+        '<div class="with-comments"><div>{}</div></div>',
+    ],
+)
+def test_main_text_survives_wrappers_named_like_side_matter(around):
+    lines = [f"Paragraph {i} of the text says {t}." for i, t in enumerate(_texts(13, 8, 15))]
+    article = "<h1>The title of it</h1>" + "".join(f"<p>{line}</p>" for line in lines)
+    extras = '<div class="sidebar"><p>Buy our new book today.</p></div><div id="comments">' + "<article class=comment-body><p>I liked this one a lot, thanks.</p></article>" * 60 + "</div>"
+    page = '<body><div>My site</div><nav><a href="/">Home</a></nav>{}<footer>Our address</footer></body>'
+    text = "\n".join(["The title of it", *lines])
+    assert main_text(page.format(around.format(article))) == text
+    assert main_text(page.format(around.format(article + extras))) == text
+    assert main_text(page.format(around.format(article) + extras)) == text
