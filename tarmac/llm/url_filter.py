@@ -18,6 +18,16 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 ADDRESS = r"(?s)://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\w+://([^/?#"'\s>]+)"""
 
+# Domains under which anyone can register a name or open a site: no one owner runs all that is below.
+# Second levels of countries, then well-known hosts of sites; a full list is at publicsuffix.org.
+SHARED = r"^(?:(?:ac|co|com|ed|edu|go|gob|gouv|gov|gv|ltd|me|mil|ne|net|nhs|nom|or|org|plc|sch)\.[a-z]{2}|blogspot\.(?:[a-z]{2,3}|com?\.[a-z]{2})|" + "|".join(
+    """
+    github.io gitlab.io gitbook.io itch.io readthedocs.io pages.dev workers.dev web.app firebaseapp.com netlify.app vercel.app onrender.com fly.dev glitch.me
+    wordpress.com tumblr.com livejournal.com typepad.com weebly.com wixsite.com squarespace.com webflow.io myshopify.com substack.com medium.com neocities.org
+    over-blog.com jimdo.com jimdofree.com altervista.org herokuapp.com appspot.com azurewebsites.net cloudfront.net s3.amazonaws.com sites.google.com
+    """.replace(".", r"\.").split()
+) + ")$"
+
 
 def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule that fits; null if none does.
@@ -62,12 +72,13 @@ def _links(pages: DataFrame) -> DataFrame:
     """Steps that trust and distrust take: ``kind``, ``host``, ``to`` and the share that goes there.
 
     Pages link hosts to each other.  A subdomain and its parent domain, where
-    both have a dot, count as linked too, since one owner runs both.
+    both have a dot, count as linked too, since one owner runs both; not so
+    below the domains of ``SHARED``.
     """
     targets = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)), lower_ascii))
-    found = pages.where("host <> ''").select("host", F.explode(F.concat(F.coalesce(targets, F.array()), F.array(F.regexp_replace("host", r"^[^.]*\.", "")))).alias("to"))
+    found = pages.where("host <> ''").select("host", F.explode(F.concat(F.coalesce(targets, F.array()), F.filter(F.array(F.regexp_replace("host", r"^[^.]*\.", "")), lambda parent: ~parent.rlike(SHARED)))).alias("to"))
     links = stored(found.where("host <> to and contains(to, '.')").groupBy("host", "to").agg(F.count("*").alias("links")), "host_links")
-    parents = links.where(F.endswith("host", F.concat(F.lit("."), "to"))).select(F.col("to").alias("host"), F.col("host").alias("to"), "links")
+    parents = links.where(F.endswith("host", F.concat(F.lit("."), "to")) & ~F.col("to").rlike(SHARED)).select(F.col("to").alias("host"), F.col("host").alias("to"), "links")
     forward = links.unionByName(parents)
     steps = forward.select(F.lit("allow").alias("kind"), "host", "to", "links").unionByName(forward.select(F.lit("block").alias("kind"), F.col("to").alias("host"), F.col("host").alias("to"), "links"))
     out = stored(steps.groupBy("kind", "host").agg(F.sum("links").alias("all")), "host_degrees")

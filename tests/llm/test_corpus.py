@@ -283,6 +283,14 @@ def test_urls_are_judged_by_rule_then_by_links(spark):
     assert found[7] == ("", "", None, "allow") == found[8] and found[9][2] is None and found[10] == ("a.org", "", None, "allow")
 
 
+def test_distrust_stays_with_one_owner(spark):
+    bad = '<a href="http://spam.com/">x</a><a href="http://github.io/">x</a>'
+    hosts = {"spam.com": "", "a.co.uk": bad, "www.a.co.uk": "", "b.co.uk": "", "c.github.io": bad, "d.github.io": "", "e.blogspot.com": bad, "f.blogspot.com": ""}
+    rows = [(i, f"http://{host}/{'de/' * (not i)}", html) for i, (host, html) in enumerate(hosts.items())]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).where("verdict = 'block'").collect()
+    assert {r.host for r in found} == {"spam.com", "a.co.uk", "www.a.co.uk", "c.github.io", "e.blogspot.com"}
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     r = random.Random(10)
     for _ in range(200):
