@@ -41,14 +41,15 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, damping: float = 0.85, steps: int = 8, threshold: float = 2.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, damping: float = 0.85, tolerance: float = 1e-4, threshold: float = 2.0) -> DataFrame:
     """Allow or block every page.
 
     Returns per row ``page_id``; ``host`` and ``path`` of its ``url``, empty for a
     null url or one without ``://``; ``rule``, the longest rule that fits, or
     null; and ``verdict``, the rule's or else the host's.  A host is blocked if
     its distrust is above ``threshold`` times its trust; one that no trust or
-    distrust reaches is allowed.  ``html`` may be null.  Repeated rows are
+    distrust reaches, over any number of links, is allowed.  Scores are added up
+    until a step changes them by less than ``tolerance`` of their sum.  ``html`` may be null.  Repeated rows are
     judged alike.  Other columns are not read.
     """
     address = lambda group: F.coalesce(F.regexp_extract("url", ADDRESS, group), F.lit(""))
@@ -57,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, damping: float =
     ruled = F.coalesce(*(F.when(F.col("rule") == r, v) for r, v in rules.items()), F.lit(None).cast("string"))
     seeds = judged.withColumn("verdict", ruled).where("verdict is not null and host <> ''").groupBy("host", "verdict").agg(F.count("*").alias("pages"))
     seeds = stored(seeds.select("host", F.col("verdict").alias("kind"), F.col("pages").cast("double").alias("score")), "seeds")
-    scores = _spread(seeds, _links(judged), damping, steps)
+    scores = _spread(seeds, _links(judged), damping, tolerance)
     total = {r.kind: r.total for r in seeds.groupBy("kind").agg(F.sum("score").alias("total")).collect()}
     share = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)) / total.get(kind, 1.0)
     blocked = stored(scores.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")).where(F.col("distrust") > F.col("trust") * threshold).select("host", F.lit("block").alias("by_links")), "blocked")
@@ -85,11 +86,17 @@ def _links(pages: DataFrame) -> DataFrame:
     return stored(steps.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all")).alias("share")), "host_steps")
 
 
-def _spread(seeds: DataFrame, links: DataFrame, damping: float, steps: int) -> DataFrame:
-    """Personalised PageRank of both kinds, walks of up to ``steps`` links."""
-    start = seeds.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-    scores = seeds
-    for _ in range(steps):
-        moved = scores.join(links, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        scores = stored(moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score")), "ranks")
-    return scores
+def _spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Personalised PageRank of both kinds, until it has reached all hosts that it can and hardly changes."""
+    part = F.col("score") * (1 - damping)
+    scores, before = seeds.select("kind", "host", part.alias("score"), part.alias("moving")), None
+    while True:
+        step = (F.col("moving") * F.col("share") * damping).alias("moving")
+        moved = scores.where("moving > 0").join(links, ["kind", "host"]).select("kind", F.col("to").alias("host"), step)
+        both = scores.withColumn("moving", F.lit(0.0)).unionByName(moved.withColumn("score", F.col("moving")))
+        scores = stored(both.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("moving").alias("moving")), "ranks")
+        kinds = scores.groupBy("kind").agg(F.count("*").alias("hosts"), (F.sum("moving") / F.sum("score")).alias("change")).collect()
+        now = sum(r.hosts for r in kinds)
+        if now == before and all(r.change < tolerance for r in kinds) or not kinds:
+            return scores.drop("moving")
+        before = now

@@ -291,6 +291,13 @@ def test_distrust_stays_with_one_owner(spark):
     assert {r.host for r in found} == {"spam.com", "a.co.uk", "www.a.co.uk", "c.github.io", "e.blogspot.com"}
 
 
+def test_distrust_reaches_hosts_over_many_links(spark):
+    rows = [(i, f"http://h{i}.net/", f'<a href="http://h{i - 1}.net/">x</a>') for i in range(1, 61)]
+    rows += [(0, "http://h0.net/", '<a href="http://spam.com/">x</a>'), (99, "http://spam.com/de/", ""), (100, "http://other.net/", "")]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).where("verdict = 'allow'").collect()
+    assert [r.page_id for r in found] == [100]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     r = random.Random(10)
     for _ in range(200):
