@@ -256,8 +256,11 @@ def test_only_maximal_conversations_remain(spark):
     logs = {1: talk[:1], 2: talk[:2], 3: talk, 4: talk, 5: talk[1::-1], 6: [("user", "hi"), ("assistant", "")], None: talk[:3]}
     turns = [(c, i, r, t, "x") for c, log in logs.items() for i, (r, t) in enumerate(log)]
     schema = "conv_id long, turn long, role string, text string, n_turns string"
-    found = {r.conv_id: r for r in maximal_conversations(spark.createDataFrame(turns, schema)).collect()}
-    assert set(found) == {3, 4, 5, 6}
+    rows = maximal_conversations(spark.createDataFrame(turns, schema)).collect()
+    found = {r.conv_id: r for r in rows}
+    # Of the turns without an id, "hi" and "hello" begin longer conversations.
+    assert sorted(r.conv_id or 0 for r in rows) == [0, 3, 4, 5, 6]
+    assert found[None][1:] == (1, "<|user|>\nbye<|end|>")
     assert found[3].n_turns == 4 and found[3].text.startswith("<|user|>\nhi<|end|>\n<|assistant|>\nhello<|end|>\n")
     assert maximal_conversations(spark.createDataFrame([], schema)).count() == 0
 
