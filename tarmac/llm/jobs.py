@@ -19,6 +19,7 @@ from tarmac.llm.lines import keep_lines, line_bitmaps
 from tarmac.llm.main_text import extract_main_text
 from tarmac.llm.mixing import mix_sources, take_copies
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tarmac.llm.secret_scan import KINDS, scan_secrets
 from tarmac.llm.tables import read_table
 from tarmac.llm.token_store import read_tokens, write_tokens
 from tarmac.llm.toxicity import fit_toxicity, label_sample, score_toxicity
@@ -82,6 +83,19 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("text_key")
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: plain ones by kind and as a digest, and all places, those found by decoding included."""
+    plain = F.filter("secrets", lambda s: ~s.decoded)
+    count = lambda kind: F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long")
+    places = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(places(plain).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that score below 0.5 for toxicity."""
     model = _toxicity_model(docs, read_table(spark, folder, "labels"))
