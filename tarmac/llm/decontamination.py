@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from tarmac.llm.hash_filter import HashFilter
+from tarmac.llm.tables import whole_rows
 from tarmac.llm.words import ngrams, word_blocks
 from tarmac.session import stored
 
@@ -64,9 +65,9 @@ def find_leaks(
 
 def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without those that contain a test item; ``options`` are those of :func:`find_leaks`."""
-    leaks = find_leaks(docs, items, id_col=id_col, text_col=text_col, **options).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    leaks = stored(leaks, "leaks")
-    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")), "left_anti")
+    leaks = stored(find_leaks(docs, items, id_col=id_col, text_col=text_col, **options).select("doc_id", "text_key").distinct(), "leaks")
+    rows = whole_rows(docs, id_col, text_col)
+    return rows.join(leaks, rows.id.eqNullSafe(leaks.doc_id) & (rows.key == leaks.text_key), "left_anti").select("row.*")
 
 
 def _item_words(items: DataFrame, size: int) -> DataFrame:

@@ -20,7 +20,7 @@ from tarmac.llm.main_text import extract_main_text
 from tarmac.llm.mixing import mix_sources, take_copies
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tarmac.llm.secret_scan import KINDS, scan_secrets
-from tarmac.llm.tables import read_table
+from tarmac.llm.tables import read_table, whole_rows
 from tarmac.llm.token_store import read_tokens, write_tokens
 from tarmac.llm.toxicity import fit_toxicity, label_sample, score_toxicity
 from tarmac.llm.url_filter import judge_urls
@@ -99,7 +99,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that score below 0.5 for toxicity."""
     model = _toxicity_model(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return score_toxicity(whole_rows(docs, "doc_id", "text", keep_text=True), model).where("score < 0.5").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

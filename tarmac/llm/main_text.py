@@ -9,7 +9,7 @@ parent pay for different labels.  The cheapest labelling is a minimum cut.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -78,7 +78,9 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = _Side()
         self.sides = [self.page]
-        self.open: list[tuple[str, _Side, bool, int]] = []  # tag, side element, whether in a main part, number of the element
+        # Tag, side element, whether in a main part, and number of the element that holds its blocks.
+        self.open: list[tuple[str, _Side, bool, int]] = []
+        self.tags: Counter[str] = Counter()  # how many of each are open
         self.blocks: list[tuple[str, _Side, bool, int, int]] = []
         self.text: list[str] = []
         self.linked = self.elements = self.hidden = self.links = 0
@@ -86,8 +88,7 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         if self.text:
             if text := _WHITE.sub(" ", "".join(self.text)).strip():
-                parent = next((e[3] for e in reversed(self.open) if e[0] not in INLINE and e[0] != "p"), 0)
-                side, main = self.open[-1][1:3] if self.open else (self.page, False)
+                side, main, parent = self.open[-1][1:] if self.open else (self.page, False, 0)
                 self.blocks.append((text, side, main, parent, self.linked))
                 side.own += max(0, len(text) - self.linked)
             self.text, self.linked = [], 0
@@ -99,9 +100,9 @@ class _Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self._end_block()
-            if tag in _CLOSES_P and any(e[0] == "p" for e in self.open):
+            if tag in _CLOSES_P and self.tags["p"]:
                 self._close("p")
-        side, main = self.open[-1][1:3] if self.open else (self.page, False)
+        side, main, parent = self.open[-1][1:] if self.open else (self.page, False, 0)
         names = {n for k, v in attrs if k in ("class", "id", "role", "itemprop") and v for n in _NAMES.findall(v.lower())}
         named = names & (TALK_NAMES if tag == "article" else SIDE_NAMES) and tag not in ("html", "body", "main")
         if tag == "main":
@@ -114,7 +115,8 @@ class _Blocks(HTMLParser):
         elif (tag in MAIN_TAGS or names & MAIN_NAMES) and not side.talk and not side.sure:
             main = True
         self.elements += 1
-        self.open.append((tag, side, main, self.elements))
+        self.open.append((tag, side, main, parent if tag in INLINE or tag == "p" else self.elements))
+        self.tags[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -124,17 +126,22 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        if any(e[0] == tag for e in self.open):
+        if self.tags[tag]:
             self._close(tag)
 
     def _close(self, tag: str) -> None:
         while True:
             name = self.open.pop()[0]
+            self.tags[name] -= 1
             self.hidden -= name in HIDDEN
             self.links -= name == "a"
             if name == tag:
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` begins a comment in HTML, whatever follows."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.text.append(data)

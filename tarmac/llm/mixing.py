@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tarmac.llm.tables import whole_rows
 from tarmac.operators.keys import surrogate_keys
 from tarmac.operators.lookup import bounded_broadcast
 from tarmac.session import stored
@@ -87,7 +88,6 @@ def mix_sources(
 def take_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every document as often as ``plan``, from :func:`mix_sources`, says."""
     totals = plan.groupBy("doc_id", "text_key").agg(F.sum("copies").cast("int").alias("copies"))
-    totals = totals.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "copies")
-    once = docs.withColumn("_text_key", F.xxhash64(text_col)).dropDuplicates([id_col, "_text_key"])
-    found = once.join(totals, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    return found.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    once = whole_rows(docs, id_col, text_col).dropDuplicates(["id", "key"])
+    found = once.join(totals, once.id.eqNullSafe(totals.doc_id) & (once.key == totals.text_key))
+    return found.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")

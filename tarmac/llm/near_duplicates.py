@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
+from tarmac.llm.tables import whole_rows
 from tarmac.llm.words import mix, shingle_sets, word_blocks
 from tarmac.operators.components import connected_components
 from tarmac.session import stored
@@ -103,10 +104,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``options`` are those of :func:`near_duplicates`.
     """
     groups = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    keep = groups.where("kept or component_id is null").select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"))
-    rows = docs.withColumn("_text_key", F.xxhash64(text_col))
-    kept = rows.join(keep, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
-    return kept.dropDuplicates([id_col, "_text_key"]).select(*docs.columns)
+    keep = groups.where("kept or component_id is null").select(F.col(id_col).alias("keep_id"), "text_key")
+    rows = whole_rows(docs, id_col, text_col)
+    kept = rows.join(keep, rows.id.eqNullSafe(keep.keep_id) & (rows.key == keep.text_key), "left_semi")
+    return kept.dropDuplicates(["id", "key"]).select("row.*")
 
 
 def _per_block(make: Callable[[Sets], list[pa.Array]], size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -62,31 +62,42 @@ def _encoder(tokenizer: str, by_word: bool) -> Callable[[list[bytes]], Iterator[
     plain = lambda texts: [as_bytes(e.ids) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
     if not by_word:
         return lambda texts: plain([t.decode() for t in texts])
-    known: dict[bytes, bytes] = {}
     bpe = model.model
-    marks: dict[str, bytes] = {"": b""}
+    codes = np.arange(model.get_vocab_size(with_added_tokens=True), dtype="<u4").tobytes()
     spelled = {ord(c): model.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x130)) if c.isalpha()}
 
-    def learn(word: bytes) -> bytes:
-        text = word.decode()
-        if not (simple := _SIMPLE_WORD.fullmatch(text)):
-            return plain([text])[0]
-        # Letters, then punctuation: two pieces that the tokenizer's model encodes as they are, at a quarter of the cost.
-        letters, rest = simple.groups()
-        if rest not in marks:
-            marks[rest] = plain([rest])[0]
-        letters = letters.lower()
-        return as_bytes([t.id for t in bpe.tokenize(letters if letters.isascii() else letters.translate(spelled))]) + marks[rest]
+    class Known(dict):
+        """Ids of words and of the punctuation after them, learnt when first asked for."""
+
+        def __missing__(self, word: bytes) -> bytes:
+            # Letters, then punctuation: two pieces that the tokenizer's model encodes as they are, at a quarter of the cost.
+            if word.isalpha():
+                letters, rest = word.decode(), b""
+            elif simple := _SIMPLE_WORD.fullmatch(text := word.decode()):
+                letters, rest = simple[1], simple[2].encode()
+            else:
+                letters, rest = "", None
+            if letters:
+                letters = letters.lower()
+                pieces = bpe.tokenize(letters if letters.isascii() else letters.translate(spelled))
+                ids = b"".join([codes[4 * p.id : 4 * p.id + 4] for p in pieces]) + (marks[rest] if rest else b"")
+            else:
+                ids = plain([text])[0]
+            self[word] = ids
+            return ids
+
+    class Marks(dict):
+        def __missing__(self, mark: bytes) -> bytes:
+            self[mark] = ids = plain([mark.decode()])[0]
+            return ids
+
+    known, marks = Known(), Marks()
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
-        split = [t.split() for t in texts]
-        new = list({w for words in split for w in words} - known.keys())
-        if len(known) + len(new) > CACHED_WORDS:
+        if len(known) > CACHED_WORDS:
             known.clear()
-            new = list({w for words in split for w in words})
-        known.update(zip(new, map(learn, new)))
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+        for text in texts:
+            yield b"".join(map(known.__getitem__, text.split()))
 
     return encode
 

@@ -126,7 +126,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def _distinct_texts(sample: DataFrame) -> DataFrame:
-    """Drop copies and near copies, whose words would look like a habit of toxic texts."""
+    """Drop copies and near copies, whose words would look like a habit of toxic texts.
+
+    Texts of one label that agree in all of a few hash minima count once: the first by code point stays."""
     keys = [f"k{i}" for i in range(4)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +145,7 @@ def _distinct_texts(sample: DataFrame) -> DataFrame:
     schema = StructType([sample.schema["text"], sample.schema["toxic"]])
     for key in keys:
         schema = schema.add(key, "long")
-    rows = sample.mapInArrow(run, schema)
-    for key in keys:
-        rows = rows.dropDuplicates([key])
-    return rows.select("text", "toxic")
+    return sample.mapInArrow(run, schema).groupBy("toxic", *keys).agg(F.min("text").alias("text")).select("text", "toxic")
 
 
 def _lexicon(sample: DataFrame, rate: float) -> ToxicityModel:

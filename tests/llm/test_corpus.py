@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -345,3 +346,18 @@ def test_main_text_survives_wrappers_named_like_side_matter(around):
     assert main_text(page.format(around.format(article))) == text
     assert main_text(page.format(around.format(article + extras))) == text
     assert main_text(page.format(around.format(article) + extras)) == text
+
+
+def test_any_markup_gives_a_text():
+    assert main_text("<p>One sentence.<![foo[x]]><p>Two of them.<![ x><p>Three of them.<![CDATA[a]]>") == "One sentence.\nTwo of them.\nThree of them."
+    r = random.Random(14)
+    parts = ["<", "<!", "<![", "[", "]]>", ">", "--", "<!--", "<?", "</", "<div ", "p>", "=", "'", '"', "&#x", "&#99999999;", "&amp", "a", "<script>", "<svg><![CDATA[", "\0"]
+    for _ in range(5000):
+        main_text("".join(r.choices(parts, k=20)))
+
+
+def test_deeply_nested_pages_take_seconds():
+    start = time.monotonic()
+    for tag in ("<div>", "<p>", "<b>", "<div class=ad>"):
+        assert main_text((tag + "Some text.") * 50_000) is not None
+    assert time.monotonic() - start < 60
