@@ -520,7 +520,8 @@ def fact_month_refresh(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
     """Bring ``mart.fct_boardings`` up to date, writing only the months whose rows changed.
 
     All changed months are published together; the stored rows of the others
-    stay, ids and load time included.  A fact that isn't stored by month yet is
+    stay, ids and load time included.  Months that rows were appended to are
+    written again.  A fact that isn't stored by month yet is
     written in full.  Returns ``(month, rows_before, rows_after, rewritten)``.
     """
     schema = StructType.fromDDL(FACT_DDL)
@@ -536,7 +537,11 @@ def fact_month_refresh(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
         .select("month", F.coalesce("rows_before", F.lit(0)), F.coalesce("rows_after", F.lit(0)), (~same).alias("rewritten"))
         .collect()
     )
-    changed = [r.month for r in months if r.rewritten] if stored_by_month else None
+    added = wh.read_added(MART, "fct_boardings")
+    if added is not None:  # rows appended since then move into their months
+        grown = {r[0] for r in added.select(month_key("scheduled_departure")).distinct().collect()}
+        months = [(r.month, r[1], r[2], r.rewritten or r.month in grown) for r in months]
+    changed = [r[0] for r in months if r[3]] if stored_by_month else None
     if changed or changed is None:
         last_id = last_fact_id(wh)
         rows = _by_month(conform(fact_frame(wh, load_ts, changed), schema), last_id)
