@@ -12,10 +12,13 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.plans import mart, refresh, reports
+from tarmac.functions import upper_trim
+from tarmac.operators.similar import one_edit_apart
+from tarmac.plans import audience, history, journeys, mart, refresh, reports
 from tarmac.plans.staging import STAGING, STAGING_MODELS, staging_build as _staging_build
-from tarmac.session import configure, scratch_path
+from tarmac.session import configure, scratch_path, stored
 from tarmac.sources.raw import RAW, raw_full_refresh, raw_ingest_all as _raw_ingest_all, raw_prepare
 from tarmac.sources.scan import FileSource
 from tarmac.sources.schemas import SOURCE_TABLES
@@ -274,8 +277,8 @@ def warehouse_retention(spark: SparkSession, source_dir: str, keep: int = 1) ->
     wh.remove_superseded(keep)
     rows = []
     for r in tables:
-        stored = spark.read.parquet(f"{wh.root}/{r.layer}/{r.table_name}/v-*").count()
-        rows.append((r.layer, r.table_name, wh.read(r.layer, r.table_name).count(), stored))
+        left = spark.read.parquet(f"{wh.root}/{r.layer}/{r.table_name}/v-*").count()
+        rows.append((r.layer, r.table_name, wh.read(r.layer, r.table_name).count(), left))
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint, stored_rows bigint")
 
 
@@ -337,3 +340,48 @@ def fact_monthly_partitions(spark: SparkSession, source_dir: str, load_ts: dt.da
     mart.dim_date_load(spark, wh)
     mart.dimensions_load(spark, wh, ts)
     return mart.fact_monthly_load(wh, ts)
+
+
+def airport_earliest_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How early one can reach every airport from every other, changing planes as often as needed."""
+    configure(spark)
+    return journeys.earliest_arrivals(read_sources(spark, source_dir)["flights"])
+
+
+def passenger_history(spark: SparkSession, source_dir: str, then: str = "2019-01-01") -> DataFrame:
+    """Load passengers' contact data as stated before the day ``then``, then the rest; every version with its legs."""
+    configure(spark)
+    t, wh = read_sources(spark, source_dir), new_warehouse(spark)
+    statements = history.contact_statements(t["tickets"], t["bookings"])
+    early = F.col("stated_at") < F.lit(then).cast("timestamp")
+    for batch in (statements.where(early), statements.where(~early)):
+        versions = history.load_history(wh, batch)
+    return history.legs_by_version(versions, t["tickets"], t["ticket_flights"], t["flights"])
+
+
+def route_passengers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct passengers per route and month, quarter and year, from stored daily summaries."""
+    configure(spark)
+    t = read_sources(spark, source_dir)
+    daily = audience.store_summaries(new_warehouse(spark), t["ticket_flights"], t["flights"], t["tickets"])
+    return audience.passengers_by_period(daily)
+
+
+def passenger_name_typos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passenger names that differ by one typing error, with the tickets of each."""
+    configure(spark)
+    names = read_sources(spark, source_dir)["tickets"].groupBy(upper_trim("passenger_name").alias("name")).agg(F.count("*").alias("tickets"))
+    names = stored(names, "names")
+    pairs = one_edit_apart(names, "name").withColumnsRenamed({"a": "name", "b": "other_name"})
+    others = names.withColumnsRenamed({"name": "other_name", "tickets": "other_tickets"})
+    return pairs.join(names, "name").join(others, "other_name").select("name", "other_name", "tickets", "other_tickets")
+
+
+def stored_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh twice, then list as a new session what each table has in storage and what may be deleted."""
+    configure(spark)
+    wh = new_warehouse(spark)
+    first = dt.datetime.now(dt.timezone.utc)
+    for load_ts in (first, first + dt.timedelta(days=1)):
+        refresh.warehouse_refresh(spark, FileSource(source_dir), wh, load_ts)
+    return Warehouse(spark, wh.root).versions()
