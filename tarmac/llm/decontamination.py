@@ -115,6 +115,19 @@ def _passages(rows: DataFrame, wanted: HashFilter, size: int, reach: int) -> Dat
     return rows.mapInArrow(run, schema)
 
 
+def dense_part(item: np.ndarray, words: np.ndarray, least_score: float) -> slice | None:
+    """The part of ``words`` outside which no alignment can reach ``least_score``; None if there is none.
+
+    An alignment of that score is at most so wide, as each word beside the item costs a
+    point, and matches at least so many words.  A common phrase alone has too few."""
+    width = min(len(words), int(len(item) * (3 - 2 * least_score)) + 1)
+    count = np.concatenate([[0], np.cumsum(np.isin(words, item))])
+    dense = np.flatnonzero(count[width:] - count[: len(count) - width] >= least_score * len(item))
+    if not len(dense) or np.isin(item, words).sum() < least_score * len(item):
+        return None
+    return slice(int(dense[0]), int(dense[-1]) + width)
+
+
 def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """Best Smith-Waterman score of ``item`` within ``words``, and the stretch of ``words`` it covers."""
     best, stop = _best_end(item, words)
@@ -147,13 +160,11 @@ def _aligned(candidates: DataFrame, least_score: float) -> DataFrame:
             found = []
             for i in range(batch.num_rows):
                 item, words = (np.asarray(batch.column(c)[i].values) for c in ("item_words", "words"))
-                least = least_score * MATCH * len(item)
-                # No alignment matches more words of the item than the stretch has.
-                if MATCH * np.isin(item, words).sum() < least:
+                if not (part := dense_part(item, words, least_score)):
                     continue
-                score, start, stop = align(item, words)
-                if score >= least:
-                    found.append((i, score / (MATCH * len(item)), batch.column("start_word")[i].as_py() + start, stop - start))
+                score, start, stop = align(item, words[part])
+                if score >= least_score * MATCH * len(item):
+                    found.append((i, score / (MATCH * len(item)), batch.column("start_word")[i].as_py() + part.start + start, stop - start))
             at, *columns = zip(*found) if found else [()] * 4
             rest = [batch.column(c).take(pa.array(at, pa.int64())) for c in keep]
             yield pa.RecordBatch.from_arrays([*rest, *(pa.array(c, t) for c, t in zip(columns, (pa.float64(), pa.int32(), pa.int32())))], schema.names)

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tarmac.llm import jobs
 from tarmac.llm.chat import maximal_conversations
-from tarmac.llm.decontamination import drop_leaks, find_leaks
+from tarmac.llm.decontamination import align, dense_part, drop_leaks, find_leaks
 from tarmac.llm.fingerprints import changed_paragraphs, compare_edited, fingerprint
 from tarmac.llm.lines import keep_lines, line_bitmaps
 from tarmac.llm.main_text import content_side, extract_main_text, main_text
@@ -138,6 +138,21 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     assert found == {(i, i // 2) for i, _ in docs}
 
 
+def test_only_dense_parts_are_aligned():
+    r, skipped = np.random.default_rng(15), 0
+    for _ in range(400):
+        item = r.integers(0, 40, r.integers(3, 15))
+        words = r.integers(0, 120, r.integers(1, 90))
+        if r.random() < 0.5:
+            at = r.integers(0, len(words))
+            words = np.concatenate([words[:at], np.delete(item, r.integers(len(item))), words[at:]])
+        best, part = align(item, words), dense_part(item, words, 0.5)
+        skipped += part is None
+        if best[0] >= len(item):
+            assert align(item, words[part])[0] == best[0]
+    assert skipped > 100
+
+
 # -- toxicity ---------------------------------------------------------------------------------
 
 
