@@ -21,6 +21,7 @@ from tarmac.functions import (
 )
 from tarmac.operators import insert_if_absent, lookup_key, upsert_scd1
 from tarmac.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
+from tarmac.session import stored
 from tarmac.sources.tables import conform, truncate_reload
 from tarmac.sources.warehouse import Warehouse
 
@@ -451,12 +452,11 @@ def last_fact_id(wh: Warehouse) -> int:
     return 0 if previous is None else previous.agg(F.max("fact_id")).first()[0] or 0
 
 
-def fact_frame(wh: Warehouse, load_ts: dt.datetime, months: list[int] | None = None) -> DataFrame:
-    """The fact rows for this run, from published staging and dimensions; only those of ``months``, if given."""
-    flights = wh.read("staging", "flights")
+def fact_frame(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
+    """The fact rows for this run, from published staging and dimensions."""
     return fct_boardings(
         wh.read("staging", "ticket_flights"),
-        flights if months is None else flights.where(month_key("scheduled_departure").isin(months)),
+        wh.read("staging", "flights"),
         wh.read("staging", "tickets"),
         wh.read("staging", "boarding_passes"),
         wh.read(MART, "dim_passenger"),
@@ -528,7 +528,7 @@ def fact_month_refresh(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
     stored_by_month = (wh.entry(MART, "fct_boardings") or {}).get("parts") is not None
     before = wh.read_or_none(MART, "fct_boardings")
     before = wh.spark.createDataFrame([], schema) if before is None else before
-    after = conform(fact_frame(wh, load_ts), schema)
+    after = stored(conform(fact_frame(wh, load_ts), schema), "fact")  # built once, for the digests and for writing
     same = F.col("digest_before").eqNullSafe(F.col("digest_after"))
     # One row per month, however large the fact is.
     months = (
@@ -544,7 +544,8 @@ def fact_month_refresh(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
     changed = [r[0] for r in months if r[3]] if stored_by_month else None
     if changed or changed is None:
         last_id = last_fact_id(wh)
-        rows = _by_month(conform(fact_frame(wh, load_ts, changed), schema), last_id)
+        rows = after if changed is None else after.where(month_key("scheduled_departure").isin(changed))
+        rows = _by_month(rows, last_id)
         top = F.coalesce(F.max("fact_id"), F.lit(last_id)).alias("max:fact_id")
         wh.replace_parts(rows, MART, "fct_boardings", "month", changed, sum(r[2] for r in months), [top])
     return wh.spark.createDataFrame(months, "month int, rows_before bigint, rows_after bigint, rewritten boolean")

@@ -270,6 +270,12 @@ def test_month_refresh_rewrites_changed_months_only(spark):
     warehouse_refresh(spark, source, full, T2)
     assert _without_id_and_stamp(tuple(r) for r in second) == _without_id_and_stamp(tuple(r) for r in full.read("mart", "fct_boardings").collect())
     assert not any(r.rewritten for r in fact_refresh(spark, source, wh, T2).collect())
+    # Rows appended by a stream are read, and the next refresh takes them into their month.
+    again = wh.read("mart", "fct_boardings").where(F.date_format("scheduled_departure", "yyyyMM") == str(month))
+    wh.append({("mart", "fct_boardings"): again}, "stream", 0)
+    assert wh.read("mart", "fct_boardings").count() == len(second) + sum(map(in_month, second))
+    assert [r.month for r in fact_refresh(spark, source, wh, T2).collect() if r.rewritten] == [month]
+    assert wh.read("mart", "fct_boardings").count() == len(second)
 
 
 def test_mart_constraint_check_reports_broken_keys(spark):
