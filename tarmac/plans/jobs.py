@@ -66,6 +66,7 @@ top_routes_by_month = report_job(reports.top_routes_by_month)
 fare_by_booking_lead = report_job(reports.fare_by_booking_lead)
 on_time_performance = report_job(reports.on_time_performance)
 delay_by_aircraft = report_job(reports.delay_by_aircraft)
+median_delay_by_route = report_job(reports.median_delay_by_route)
 route_duration_stats = report_job(reports.route_duration_stats)
 aircraft_utilisation = report_job(reports.aircraft_utilisation)
 cancellation_rate_by_route = report_job(reports.cancellation_rate_by_route)

@@ -38,6 +38,7 @@ from tarmac.functions import (
 from tarmac.operators.checks import key_violations, null_counts, repeated_rows
 from tarmac.operators.components import connected_components
 from tarmac.operators.keys import surrogate_keys
+from tarmac.operators.median import exact_median
 from tarmac.plans.mart import calendar, leg_rows
 from tarmac.session import shared_dir, stored
 from tarmac.sources.schemas import SOURCE_TABLES
@@ -365,6 +366,21 @@ FROM df WHERE actual_departure IS NOT NULL AND actual_arrival IS NOT NULL GROUP
 """
 
 
+def median_delay_by_route(t: Tables) -> DataFrame:
+    """Exact median arrival delay per route, in minutes, over flights that have arrived."""
+    arrived = distinct_flights(t, F.col("actual_arrival").isNotNull())
+    late = F.unix_micros("actual_arrival") - F.unix_micros("scheduled_arrival")
+    medians = exact_median(arrived.withColumn("late", late), ["departure_airport", "arrival_airport"], "late")
+    return medians.select("departure_airport", "arrival_airport", F.col("rows").alias("flights"), (F.col("median") / 60e6).alias("median_delay_minutes"))
+
+
+MEDIAN_DELAY_BY_ROUTE_SQL = _DISTINCT_FLIGHTS_CTE + """
+SELECT departure_airport, arrival_airport, count(*) AS flights,
+       median(epoch_us(actual_arrival) - epoch_us(scheduled_arrival)) / 60e6 AS median_delay_minutes
+FROM df WHERE actual_arrival IS NOT NULL GROUP BY ALL
+"""
+
+
 def aircraft_utilisation(t: Tables) -> DataFrame:
     """Flights and block minutes per aircraft code and month."""
     duration = minutes_between("actual_departure", "actual_arrival")

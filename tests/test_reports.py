@@ -28,6 +28,7 @@ CHECKED = {
     "airport_traffic": reports.AIRPORT_TRAFFIC_SQL,
     "route_duration_stats": reports.ROUTE_DURATION_STATS_SQL,
     "connection_layovers": reports.CONNECTION_LAYOVERS_SQL,
+    "median_delay_by_route": reports.MEDIAN_DELAY_BY_ROUTE_SQL,
     "aircraft_utilisation": reports.AIRCRAFT_UTILISATION_SQL,
     "cancellation_rate_by_route": reports.CANCELLATION_RATE_BY_ROUTE_SQL,
     "top_routes_by_month": reports.TOP_ROUTES_BY_MONTH_SQL,
