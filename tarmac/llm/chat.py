@@ -23,7 +23,7 @@ def maximal_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
 
     Turns are ordered by number, then role and text; repeated rows are repeated
     turns.  A null role or text differs from an empty one in comparisons and is
-    rendered as empty.  Each turn without a conversation id is a conversation of
+    rendered as empty.  ``<|`` in a text becomes ``<||``, and ``|`` in a role ``||``.  Each turn without a conversation id is a conversation of
     its own.  Other columns are not read.
     """
     turns = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text"))
@@ -41,7 +41,10 @@ def maximal_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     key = ["n", "key_0", "key_1"]
     shorter = stored(prefixes.where("n < n_turns").select(*key).distinct(), "shorter")
     whole = prefixes.where("n = n_turns").join(shorter, key, "left_anti").select(F.col("conv_id").alias("kept"), "n_turns")
-    rendered = F.concat(F.lit("<|"), F.coalesce("role", F.lit("")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("<|end|>"))
+    # Marks that a role or text has itself are broken up, so that it can't pass for further turns.
+    role = F.replace(F.coalesce("role", F.lit("")), F.lit("|"), F.lit("||"))
+    said = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("<||"))
+    rendered = F.concat(F.lit("<|"), role, F.lit("|>\n"), said, F.lit("<|end|>"))
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", F.xxhash64(F.lit(1), "text", F.col("text").isNull()).alias("a"), rendered.alias("line"))))
     remaining = turns.join(whole, turns.conv_id.eqNullSafe(whole.kept))
     conversations = remaining.groupBy("conv_id").agg(

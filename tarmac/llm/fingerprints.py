@@ -41,12 +41,20 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Positions, from 0, of the paragraphs of ``a`` that differ from the one in the same place in ``b``."""
-    leaves = lambda f: F.split(F.substring_index(f, "|", -1), ",", -1)
-    places = F.sequence(F.lit(0), F.size(leaves(a)) - 1)
-    return F.when(F.substring_index(a, "|", 1) == F.substring_index(b, "|", 1), F.array().cast("array<int>")).otherwise(
-        F.filter(places, lambda i: ~F.get(leaves(a), i).eqNullSafe(F.get(leaves(b), i)))
-    )
+    """Positions, from 0, of the paragraphs of ``a`` that ``b`` doesn't have.
+
+    The trees are compared from the top: equal roots end the search, paragraphs of a
+    section that both have aren't looked at, and only the rest is compared.  What
+    follows an inserted or deleted paragraph is found again at its new place."""
+    part = lambda f, n: F.split(F.substring_index(F.substring_index(f, "|", n), "|", -1), ",", -1)
+    trees = F.struct(part(a, 2).alias("a_sections"), part(b, 2).alias("b_sections"), part(a, 3).alias("a_leaves"), part(b, 3).alias("b_leaves"))
+
+    def changed(t: Column) -> Column:
+        lost = lambda i: ~F.array_contains(t.b_sections, F.get(t.a_sections, F.floor(i / SECTION).cast("int"))) & ~F.array_contains(t.b_leaves, F.get(t.a_leaves, i))
+        return F.filter(F.sequence(F.lit(0), F.size(t.a_leaves) - 1), lost)
+
+    same = F.substring_index(a, "|", 1) == F.substring_index(b, "|", 1)
+    return F.when(same, F.array().cast("array<int>")).otherwise(F.get(F.transform(F.array(trees), changed), F.lit(0)))
 
 
 def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
