@@ -226,6 +226,12 @@ def test_common_lines_go_everywhere(spark, odd, empty):
     assert keep_lines(empty, line_bitmaps(empty)).count() == 0
 
 
+def test_first_place_of_a_common_line_can_stay(spark):
+    docs = _frame(spark, [(3, "a\nmenu\nb\nMenu"), (2, "own\n menu\nmenu"), (5, "menu\na"), (None, None), (7, "c\n\nc")])
+    found = {r.doc_id: r.text for r in keep_lines(docs, line_bitmaps(docs, min_documents=2, keep_first=True)).collect()}
+    assert found == {3: "a\nb", 2: "own\n menu", 5: "", None: "", 7: "c\n\nc"}
+
+
 def test_edited_copies_use_the_next_document(spark, odd, empty):
     rows = [(i * 7, t) for i, t in enumerate([*_texts(8, 50), None, "", "abc"])]
     texts = [t or "" for _, t in rows]
