@@ -9,7 +9,9 @@ bucket:
    a text into one component;
 2. only classes of one bucket that are still in different components are
    compared with each other, after a test of bit signatures that never rejects
-   a true link.
+   a true link.  Where many in a bucket are apart, such as pages from one
+   template, they are compared only if they share one of their rarest shingles,
+   as all links do.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from tarmac.session import stored
 
 SIGNATURE_WORDS = 32  # 64-bit words of a parity signature
 PIVOTS = 2
+FEW_APART = 32  # classes outside a bucket's largest component that are compared with the whole bucket
 
 Sets = list[np.ndarray]
 
@@ -218,12 +221,58 @@ def _apart(members: DataFrame, near: DataFrame, sets: DataFrame, percent: int) -
     parts = stored(
         sets.join(near, sets.class_id == near.node, "left").select("class_id", F.coalesce("component", "class_id").alias("part"), *bits), "parts"
     )
-    placed = stored(members.drop("pivots").join(parts, "class_id"), "placed")
-    open_buckets = stored(placed.groupBy("band", "key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("band", "key"), "open")
-    placed = stored(placed.join(open_buckets, ["band", "key"], "left_semi"), "placed")
-    a, b = placed.alias("a"), placed.alias("b")
+    bucket = ["band", "key"]
+    placed = _mixed(members.select(*bucket, "class_id", "n", F.lit(True).alias("leads")).join(parts.select("class_id", "part"), "class_id"), bucket)
+    pairs = _meetings(placed.where(F.col("outside") <= FEW_APART), bucket, parts, percent)
+    crowd = stored(placed.where(F.col("outside") > FEW_APART).select("class_id", "n", "part").distinct(), "crowd")
+    if not crowd.isEmpty():
+        pairs = pairs.unionByName(_meetings(_mixed(_rarest(crowd, sets, percent), ["key"]), ["key"], parts, percent))
+    return pairs.distinct()
+
+
+def _mixed(placed: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of every key with classes of two components or more; adds its largest, ``main``, and how many classes are ``outside`` it."""
+    placed = stored(placed, "placed")
+    sizes = placed.groupBy(*key, "part").agg(F.count("*").alias("classes"))
+    largest = F.max(F.struct("classes", "part"))
+    mixed = sizes.groupBy(*key).agg(largest["part"].alias("main"), (F.sum("classes") - largest["classes"]).alias("outside")).where("outside > 0")
+    return stored(placed.join(stored(mixed, "mixed"), key), "placed")
+
+
+def _meetings(placed: DataFrame, key: list[str], parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs under one key that are in different components and may be links.
+
+    The first of a pair has the smaller set and ``leads``.  Classes of the largest
+    component only meet those outside it, so a large group of copies isn't
+    compared with itself.
+    """
+    placed = placed.withColumn("inner", F.col("part") == F.col("main")).join(parts.drop("part"), "class_id")
+    a = placed.where("leads").withColumn("meets", F.explode(F.when(F.col("inner"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).alias("a")
+    b = placed.alias("b")
+    same = F.col("a.meets") == F.col("b.inner")
+    for column in key:
+        same &= F.col(f"a.{column}") == F.col(f"b.{column}")
+    smaller = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.class_id") < F.col("b.class_id")))
     differing = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SIGNATURE_WORDS)), F.lit(0))
-    near_enough = _may_link(F.col("a.n"), F.col("b.n"), differing, percent) & _may_link(F.col("a.n"), F.col("b.n"), F.abs(F.col("a.n") - F.col("b.n")), percent)
-    same_bucket = (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-    pairs = a.join(b, same_bucket & (F.col("a.class_id") < F.col("b.class_id")) & (F.col("a.part") != F.col("b.part")) & near_enough)
-    return pairs.select(F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b"), F.col("a.part").alias("part_a"), F.col("b.part").alias("part_b")).distinct()
+    near_enough = _may_link(F.col("a.n"), F.col("b.n"), F.col("b.n") - F.col("a.n"), percent) & _may_link(F.col("a.n"), F.col("b.n"), differing, percent)
+    pairs = a.join(b, same & smaller & (F.col("a.part") != F.col("b.part")) & near_enough)
+    return pairs.select(F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b"), F.col("a.part").alias("part_a"), F.col("b.part").alias("part_b"))
+
+
+def _rarest(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The classes of ``crowd`` under those of their rarest shingles by which any link between them is found.
+
+    With the shingles of all sets in one order, the first that two sets share
+    comes early in both, or too few can follow: among the first ``(100 - percent)``
+    % of the larger set, and in the smaller one, which ``leads``, earlier still.
+    Rare shingles come first in that order, so few sets meet.
+    """
+    each = stored(sets.join(crowd, "class_id").select("class_id", F.explode("shingles").alias("key")), "shingles")
+    shared = stored(each.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1"), "shared")
+    ordered = each.join(shared, "key").groupBy("class_id").agg(F.array_sort(F.collect_list(F.struct("classes", "key"))).alias("shared"))
+    # Shingles that no other set has come first of all; they are counted, not listed.
+    alone = F.col("n") - F.size("shared")
+    early = lambda whole: F.floor(F.col("n") * (100 - percent) / whole) + 1 - alone
+    first = F.slice("shared", F.lit(1), F.greatest(early(100), F.lit(0)).cast("int"))
+    placed = ordered.join(crowd, "class_id").select("class_id", "n", "part", early(100 + percent).alias("leading"), F.posexplode(first).alias("place", "shingle"))
+    return placed.select("class_id", "n", "part", "shingle.key", (F.col("place") < F.col("leading")).alias("leads"))

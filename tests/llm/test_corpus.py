@@ -99,6 +99,19 @@ def test_near_duplicates_match_brute_force(spark, size):
     assert {x.doc_id for x in kept.collect()} - {None} == {x.doc_id for x in found if x.kept}
 
 
+def test_pages_of_one_template_match_brute_force(spark):
+    r, rows = random.Random(5), []
+    template = _texts(6, 1, 100)[0].split()
+    for page in range(150):  # most are 60 to 79 % alike, some more
+        own = r.choice([9, 12, 14, 16, 18, 20])
+        rows.append((page, " ".join(template[: 100 - own // 2] + [f"own{r.randrange(10**6)}" for _ in range(own)])))
+    rows += [(200 + i, text.replace("own", "other", 1)) for i, (_, text) in enumerate(rows[::10])]
+    found = near_duplicates(_frame(spark, rows), shingle_words=2).collect()
+    groups = _groups(rows, 2, 80)
+    assert Counter((x.doc_id, x.n_shingles, x.component_id) for x in found) == groups
+    assert len({component for *_, component in groups}) > 50
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 100 + i) for i in range(1, 60)] + [(7, 7), (3, 2)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
