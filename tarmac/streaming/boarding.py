@@ -1,9 +1,10 @@
 """Who boarded, from streams of ticket legs and boarding passes.
 
-Both streams carry ``arrived_at`` and arrive in its order.  A leg waits in the
-join's state for its pass until ``WAIT`` after the flight's departure.  Then it is
-reported as not boarded and forgotten, so the state holds the legs of a few days,
-however long the streams run.  Passes that come later are counted, never matched.
+Both streams carry ``arrived_at`` and arrive in its order.  A leg waits for its
+pass until ``WAIT`` after the flight's departure.  Then it is reported as not
+boarded and forgotten, so what waits are the legs and passes of a few days, however
+long the streams run.  It is a table, so a batch may bring years of rows without
+their having to fit in memory.  Passes that come later are counted, never matched.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.session import stored
 from tarmac.sources.warehouse import Warehouse
 
 LAYER = "boarding"
 WAIT = "2 days"
 LEG = "ticket_no string, flight_id bigint, arrived_at timestamp"
-TIED = "1 minute"  # rows of one instant may come in several files
+PAIR = ["ticket_no", "flight_id"]
 
 
 def match_boardings(spark: SparkSession, legs_path: str, passes_path: str, flights: DataFrame, wh: Warehouse, checkpoint: str) -> list[StreamingQuery]:
@@ -27,42 +29,56 @@ def match_boardings(spark: SparkSession, legs_path: str, passes_path: str, fligh
     flights are ignored.  Tables of the layer ``boarding``:
 
     * ``outcomes``: a leg with ``boarded`` true once its pass is there, or false once none can come in time;
-    * ``legs``: every leg; ``late_passes``: passes that came too late.
+    * ``legs``: every leg; ``late_passes``: passes that came too late;
+    * ``waiting``: legs without a pass, and passes whose leg may still come; ``progress``: how far each stream has come.
 
     Repeated rows are repeated in these tables; :func:`boarding_report` counts legs once.
     Batches are published by one commit each, and a replayed batch isn't added again.
     """
 
-    def read(path: str) -> DataFrame:
-        return spark.readStream.schema(LEG).parquet(path).join(flights, "flight_id")
-
-    too_late = F.col("arrived_at") > F.col("departure") + F.expr(f"INTERVAL {WAIT}")
-    legs = read(legs_path).withWatermark("arrived_at", TIED).select("ticket_no", "flight_id", "arrived_at", "departure")
-    passes = read(passes_path).where(~too_late).withWatermark("arrived_at", TIED)
-    passes = passes.select(F.col("ticket_no").alias("pass_ticket"), F.col("flight_id").alias("pass_flight"), F.col("arrived_at").alias("pass_at"))
-    same = (F.col("ticket_no") == F.col("pass_ticket")) & (F.col("flight_id") == F.col("pass_flight"))
-    in_time = F.col("pass_at").between(F.col("arrived_at"), F.col("arrived_at") + F.expr(f"INTERVAL {WAIT}"))
-    outcomes = legs.join(passes, same & in_time, "leftOuter").select("ticket_no", "flight_id", F.col("pass_at").isNotNull().alias("boarded"))
-
-    def publish_outcomes(batch: DataFrame, batch_id: int) -> None:
-        wh.append({(LAYER, "outcomes"): batch}, f"{checkpoint}/outcomes", batch_id)
-
-    seen = read(legs_path).withColumn("late", F.lit(None).cast("boolean")).unionByName(read(passes_path).withColumn("late", too_late))
-
-    def publish_seen(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("ticket_no", "flight_id", "late")
-        tables = {(LAYER, "legs"): rows.where("late is null").drop("late"), (LAYER, "late_passes"): rows.where("late").drop("late")}
-        wh.append(tables, f"{checkpoint}/seen", batch_id)
-
-    writers = {"outcomes": outcomes.writeStream.foreachBatch(publish_outcomes), "seen": seen.writeStream.foreachBatch(publish_seen)}
-    return [w.option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start() for name, w in writers.items()]
+    def read(path: str, is_pass: bool) -> DataFrame:
+        return spark.readStream.schema(LEG).parquet(path).withColumn("is_pass", F.lit(is_pass))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        until = F.col("departure") + F.expr(f"INTERVAL {WAIT}")
+        rows = batch.join(flights, "flight_id").select(*PAIR, "is_pass", "arrived_at", until.alias("until"))
+        rows = stored(rows.withColumn("late", F.col("is_pass") & (F.col("arrived_at") > F.col("until"))), "arrivals")
+
+        latest = [F.max(F.when(F.col("is_pass") == kind, F.col("arrived_at"))).alias(name) for name, kind in (("legs", False), ("passes", True))]
+        progress = rows.agg(*latest)
+        if wh.exists(LAYER, "progress"):
+            progress = progress.unionByName(wh.read(LAYER, "progress")).agg(F.max("legs").alias("legs"), F.max("passes").alias("passes"))
+        progress = stored(progress, "progress")
+        # Nothing is over before both streams have passed its time.
+        over = F.coalesce((F.col("until") < F.col("legs")) & (F.col("until") < F.col("passes")), F.lit(False))
+
+        open_rows = rows.where("not late").select(*PAIR, "until", "is_pass")
+        if wh.exists(LAYER, "waiting"):
+            open_rows = open_rows.unionByName(wh.read(LAYER, "waiting"))
+        pairs = open_rows.groupBy(*PAIR).agg(F.max("until").alias("until"), F.bool_or("is_pass").alias("boarded"), F.bool_or(~F.col("is_pass")).alias("has_leg"))
+        pairs = stored(pairs.join(F.broadcast(progress)).withColumn("over", over).drop("legs", "passes"), "pairs")  # progress is one row
+        wh.append(
+            {
+                (LAYER, "outcomes"): pairs.where("has_leg and (boarded or over)").select(*PAIR, "boarded"),
+                (LAYER, "legs"): rows.where("not is_pass").select(*PAIR),
+                (LAYER, "late_passes"): rows.where("late").select(*PAIR),
+            },
+            checkpoint,
+            batch_id,
+            replaced={
+                (LAYER, "waiting"): pairs.where("not over").select(*PAIR, "until", F.col("boarded").alias("is_pass")),
+                (LAYER, "progress"): progress,
+            },
+        )
+
+    arrivals = read(legs_path, False).unionByName(read(passes_path, True))
+    return [arrivals.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/arrivals").trigger(availableNow=True).start()]
 
 
 def boarding_report(wh: Warehouse) -> DataFrame:
     """Per flight with legs: its ``legs``, those ``boarded`` so far and the others, and ``late_passes``."""
-    pair = ["ticket_no", "flight_id"]
-    boarded = wh.read(LAYER, "outcomes").where("boarded").select(*pair, F.lit(1).alias("boarded")).distinct()
-    legs = wh.read(LAYER, "legs").distinct().join(boarded, pair, "left")
+    boarded = wh.read(LAYER, "outcomes").where("boarded").select(*PAIR, F.lit(1).alias("boarded")).distinct()
+    legs = wh.read(LAYER, "legs").distinct().join(boarded, PAIR, "left")
     counts = legs.groupBy("flight_id").agg(F.count("*").alias("legs"), F.count("boarded").alias("boarded"))
     late = wh.read(LAYER, "late_passes").groupBy("flight_id").agg(F.count("*").alias("late_passes"))
     return counts.join(late, "flight_id", "left").select(
