@@ -715,31 +715,38 @@ def journey_market_revenue(t: Tables, longest_wait_minutes: int = 24 * 60) -> Da
         distinct_flights(t).select("flight_id", "scheduled_departure", "scheduled_arrival", "departure_airport", "arrival_airport"),
         "flights",
     )
-    legs = (
-        t["ticket_flights"]
-        .select("ticket_no", "flight_id", "amount")
-        .join(flights, "flight_id", "inner")
-        .repartition("ticket_no")
-        .groupBy("ticket_no", *flights.columns)
-        .agg(_revenue().alias("amount"))
-    )
+    legs = t["ticket_flights"].select("ticket_no", "flight_id", "amount").join(flights, "flight_id", "inner")
+    # Each ticket's legs are sorted once, repeated ones side by side, and read in that order by all that follows.
     w = Window.partitionBy("ticket_no").orderBy("scheduled_departure", "flight_id")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wait = minutes_between(F.lag("scheduled_arrival").over(w), F.col("scheduled_departure"))
     continues = (F.lag("arrival_airport").over(w) == F.col("departure_airport")) & wait.between(0, longest_wait_minutes)
-    place = F.struct("scheduled_departure", "flight_id")
-    journeys = (
-        legs.withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("journey", F.sum("starts").over(w))
-        .groupBy("ticket_no", "journey")
-        .agg(
-            F.min_by("departure_airport", place).alias("origin"),
-            F.max_by("arrival_airport", place).alias("destination"),
-            F.count(F.lit(1)).alias("flights"),
-            _revenue().alias("amount"),
-        )
+    repeated = F.coalesce(F.lag("flight_id").over(w) == F.col("flight_id"), F.lit(False))
+    marked = legs.withColumn("repeated", repeated).withColumn("starts", ~F.col("repeated") & ~F.coalesce(continues, F.lit(False)))
+    # Totals of the ticket up to each leg; a journey's own are those at its last leg less those before its first.
+    totals = {
+        "flights": F.count_if(~F.col("repeated")).over(so_far),
+        "paid": F.count("amount").over(so_far),
+        "amount": F.sum(F.coalesce("amount", F.lit(0))).over(so_far),
+    }
+    before = F.struct(
+        F.col("departure_airport").alias("origin"),
+        (totals["flights"] - 1).alias("flights"),
+        (totals["paid"] - F.when(F.col("amount").isNull(), 0).otherwise(1)).alias("paid"),
+        (totals["amount"] - F.coalesce("amount", F.lit(0))).alias("amount"),
+    )
+    placed = marked.select("ticket_no", "scheduled_departure", "flight_id", "arrival_airport", "starts", before.alias("before"), F.struct(*(v.alias(k) for k, v in totals.items())).alias("now"))
+    first = F.last(F.when(F.col("starts"), F.col("before")), ignorenulls=True).over(so_far)
+    last = F.coalesce(F.lead("starts").over(w), F.lit(True))
+    journeys = placed.select("arrival_airport", "now", first.alias("first"), last.alias("last")).where("last").select(
+        F.col("first.origin").alias("origin"),
+        F.col("arrival_airport").alias("destination"),
+        *((F.col(f"now.{k}") - F.col(f"first.{k}")).alias(k) for k in totals),
     )
     return journeys.groupBy("origin", "destination").agg(
-        F.count(F.lit(1)).alias("journeys"), F.count_if(F.col("flights") > 1).alias("connecting"), _revenue().alias("revenue")
+        F.count(F.lit(1)).alias("journeys"),
+        F.count_if(F.col("flights") > 1).alias("connecting"),
+        F.sum(F.when(F.col("paid") > 0, F.col("amount"))).cast("decimal(20,2)").alias("revenue"),
     )
 
 

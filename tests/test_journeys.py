@@ -5,6 +5,7 @@ Where rows aren't read from the test tables, they are made up.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.similar import one_edit_apart
-from tarmac.plans import audience, history, jobs, journeys
+from tarmac.plans import audience, history, jobs, journeys, reports
 from tarmac.plans.jobs import read_sources
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
@@ -132,3 +133,18 @@ def test_edits_of_odd_texts(spark):
     found = one_edit_apart(spark.createDataFrame([(t,) for t in texts], "t string"), "t").collect()
     texts = sorted(texts[:-1])
     assert sorted(map(tuple, found)) == [(a, b) for i, a in enumerate(texts) for b in texts[i + 1 :] if _one_apart(a, b)]
+
+
+def test_legs_of_journeys_are_sorted_once_and_never_grouped_by_ticket(spark):
+    # Made-up tickets: "a" connects in B, with one leg sold twice; "b" waits too long there; "c" has no amounts.
+    time = lambda d, h: dt.datetime(2020, 1, d, h, tzinfo=dt.timezone.utc)
+    flights = [(1, time(1, 8), time(1, 9), "A", "B"), (2, time(1, 12), time(1, 14), "B", "C"), (3, time(3, 12), time(3, 14), "B", "C"), (4, time(5, 1), time(5, 2), "C", "D")]
+    legs = [("a", 1, 10), ("a", 1, 10), ("a", 2, 5), ("b", 1, 7), ("b", 3, 1), ("c", 4, None)]
+    tables = {
+        "flights": spark.createDataFrame(flights, "flight_id long, scheduled_departure timestamp, scheduled_arrival timestamp, departure_airport string, arrival_airport string"),
+        "ticket_flights": spark.createDataFrame(legs, "ticket_no string, flight_id long, amount int").withColumn("amount", F.col("amount").cast("decimal(10,2)")),
+    }
+    found = reports.journey_market_revenue(tables)
+    assert {tuple(r) for r in found.collect()} == {("A", "C", 1, 1, 25), ("A", "B", 1, 0, 7), ("B", "C", 1, 0, 1), ("C", "D", 1, 0, None)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "keys=[ticket_no" not in plan and "min_by" not in plan
