@@ -52,6 +52,20 @@ def test_upsert_updates_inserts_and_keeps_absent_keys(spark):
     assert second["C"].sk == max(r.sk for r in first_rows.values()) + 1
 
 
+def test_new_rows_are_numbered_where_they_are(spark):
+    batch = spark.createDataFrame([("B", "b", "x"), (None, "n", "y"), ("A", "a", "z")], SCHEMA).coalesce(1)
+    first = upsert_scd1(None, batch, "code", "sk", T1)
+    assert {r.name: r.sk for r in first.collect()} == {"b": 1, "n": 2, "a": 3}
+
+
+def test_merge_of_every_key_reads_only_the_keys_of_the_dimension(spark):
+    first = _dim(spark, [("A", "a", "x"), ("B", "b", "y")], T1)
+    unreadable = first.withColumn("city", F.col("city").cast("int").cast("string"))  # fails where it is computed
+    batch = spark.createDataFrame([("A", "a", None), ("B", "c", "z")], SCHEMA)
+    second = upsert_scd1(unreadable, batch, "code", "sk", T2).collect()
+    assert sorted((r.code, r.name, r.city) for r in second) == [("A", "a", None), ("B", "c", "z")]
+
+
 def test_null_key_is_inserted_again_on_every_run(spark):
     first = _dim(spark, [(None, "n", "x")], T1)
     second = upsert_scd1(first, spark.createDataFrame([(None, "n", "x")], SCHEMA), "code", "sk", T2).collect()
