@@ -11,6 +11,7 @@ from tarmac.operators import (
     DuplicateKeyError,
     insert_if_absent,
     key_violations,
+    raise_on_duplicates,
     repeated_rows,
     surrogate_keys,
     unique_key_check,
@@ -107,3 +108,11 @@ def test_calendar_has_1826_days_522_weekend_and_a_rerun_adds_none(spark):
     keys = [r.date_sk for r in rows]
     assert (min(keys), max(keys), len(set(keys))) == (20160101, 20201230, 1826)
     assert dim_date(spark, first).count() == 1826
+
+
+def test_repeated_keys_are_told_from_repeated_nulls(spark):
+    rows = [("a", 1), ("a", 2), (None, 1), (None, 1), ("b", None), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, n int")
+    raise_on_duplicates(df, ["k", "n"], "load")
+    with pytest.raises(DuplicateKeyError, match="2 values"):
+        raise_on_duplicates(df, ["k"], "load")

@@ -166,3 +166,10 @@ def test_a_hot_flight_is_split_over_tasks(spark, report):
 def test_raw_copies_are_not_shuffled(spark):
     source = FileSource(data_dir("sf0.001"))
     assert not any("Exchange" in _plan(raw_prepare(spark, source, table)) for table in SOURCE_TABLES)
+
+
+def test_flight_values_are_computed_before_legs_are_joined(spark):
+    plan = _fact(spark)._jdf.queryExecution().optimizedPlan().toString()
+    above_joins = plan[: plan.index("Join")]
+    assert "year(" in plan and "year(" not in above_joins
+    assert "unix_micros" not in above_joins
