@@ -153,9 +153,9 @@ def lookup_passenger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookup_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flights with the aircraft key of a first-loaded aircraft dimension."""
+    """Flights with the aircraft key of an aircraft dimension first loaded in the order of its codes."""
     t = _sources(spark, source_dir)
-    dim = mart.dim_aircraft(None, stg_aircrafts(t["aircrafts"], STAMP), STAMP)
+    dim = mart.dim_aircraft(None, stg_aircrafts(t["aircrafts"].orderBy("aircraft_code"), STAMP), STAMP)
     return mart.lookup_aircraft(t["flights"].select("flight_id", "aircraft_code"), dim)
 
 
@@ -166,9 +166,9 @@ SELECT f.flight_id, f.aircraft_code, d.aircraft_sk FROM flights f LEFT JOIN d ON
 
 
 def lookup_airports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flights with departure and arrival keys of a first-loaded airport dimension."""
+    """Flights with departure and arrival keys of an airport dimension first loaded in the order of its codes."""
     t = _sources(spark, source_dir)
-    dim = mart.dim_airport(None, stg_airports(t["airports"], STAMP), STAMP)
+    dim = mart.dim_airport(None, stg_airports(t["airports"].orderBy("airport_code"), STAMP), STAMP)
     return mart.lookup_airports(t["flights"].select("flight_id", "departure_airport", "arrival_airport"), dim)
 
 
